@@ -1,0 +1,172 @@
+"""Plain-SQL statements of what the sales-mart jobs compute.
+
+Each constant is standalone SQL over the input tables (``order_lines``,
+``product_sheet``, ``sku_dimension``, ``date_dimension``) registered as
+views, written for DuckDB.  The test suite runs them beside the Spark jobs
+and compares results; they document the rules in a second, independent form.
+Rounding half away from zero of averages is done with integer arithmetic,
+as in the jobs.
+"""
+
+# Valid export rows mapped to the line table, then the latest copy per line key.
+CONFORMED_LINES = """
+SELECT order_id, customer_id, order_date, sku_id, sales, quantity, return_q,
+       net_sales, shipping_fee, total, source_file, source_row
+FROM (
+  SELECT order_id, customer AS customer_id, CAST(order_date AS DATE) AS order_date, sku_id,
+         CAST(round(sales) AS INTEGER) AS sales,
+         CAST(quantity AS SMALLINT) AS quantity,
+         CAST(returned_quantity AS SMALLINT) AS return_q,
+         CAST(round(net_sales) AS INTEGER) AS net_sales,
+         CAST(round(shipping_fee) AS INTEGER) AS shipping_fee,
+         CAST(round(total) AS INTEGER) AS total,
+         file_name AS source_file, CAST(row_no AS INTEGER) AS source_row,
+         row_number() OVER (
+           PARTITION BY order_id, customer, CAST(order_date AS DATE), sku_id
+           ORDER BY exported_at DESC, file_name DESC, row_no DESC) AS pick
+  FROM order_lines
+  WHERE order_id IS NOT NULL AND customer IS NOT NULL AND order_date IS NOT NULL
+    AND sku_id IS NOT NULL AND sales IS NOT NULL AND quantity IS NOT NULL
+    AND returned_quantity IS NOT NULL AND net_sales IS NOT NULL
+    AND shipping_fee IS NOT NULL AND total IS NOT NULL
+    AND length(order_id) <= 20 AND length(sku_id) <= 20 AND length(customer) <= 255
+    AND quantity BETWEEN -32768 AND 32767
+    AND returned_quantity BETWEEN -32768 AND 32767
+) t
+WHERE pick = 1
+"""
+
+# Failing export rows with their sorted reasons.
+QUARANTINE_BAD_LINES = """
+SELECT file_name, CAST(row_no AS INTEGER) AS row_no, min(reasons) AS reasons
+FROM (
+  SELECT file_name, row_no, list_sort(list_filter([
+      CASE WHEN order_id IS NULL THEN 'null:order_id' END,
+      CASE WHEN customer IS NULL THEN 'null:customer' END,
+      CASE WHEN order_date IS NULL THEN 'null:order_date' END,
+      CASE WHEN sku_id IS NULL THEN 'null:sku_id' END,
+      CASE WHEN sales IS NULL THEN 'null:sales' END,
+      CASE WHEN quantity IS NULL THEN 'null:quantity' END,
+      CASE WHEN returned_quantity IS NULL THEN 'null:returned_quantity' END,
+      CASE WHEN net_sales IS NULL THEN 'null:net_sales' END,
+      CASE WHEN shipping_fee IS NULL THEN 'null:shipping_fee' END,
+      CASE WHEN total IS NULL THEN 'null:total' END,
+      CASE WHEN length(order_id) > 20 THEN 'too_long:order_id' END,
+      CASE WHEN length(customer) > 255 THEN 'too_long:customer' END,
+      CASE WHEN length(sku_id) > 20 THEN 'too_long:sku_id' END,
+      CASE WHEN quantity NOT BETWEEN -32768 AND 32767 THEN 'out_of_range:quantity' END,
+      CASE WHEN returned_quantity NOT BETWEEN -32768 AND 32767
+           THEN 'out_of_range:returned_quantity' END
+    ], lambda x: x IS NOT NULL)) AS reasons
+  FROM order_lines
+) r
+WHERE len(reasons) > 0
+GROUP BY file_name, row_no
+"""
+
+# Per order key: summed measures, rounded mean amounts, integer promotion.
+ORDER_AMOUNTS = f"""
+SELECT order_id, customer_id, order_date, n, sales, quantity, return_q,
+  CAST(CASE WHEN s_net < 0 THEN -((2 * -s_net + n) // (2 * n)) ELSE (2 * s_net + n) // (2 * n) END AS INTEGER) AS net_sales,
+  CAST(CASE WHEN s_ship < 0 THEN -((2 * -s_ship + n) // (2 * n)) ELSE (2 * s_ship + n) // (2 * n) END AS INTEGER) AS shipping_fee,
+  CAST(CASE WHEN s_tot < 0 THEN -((2 * -s_tot + n) // (2 * n)) ELSE (2 * s_tot + n) // (2 * n) END AS INTEGER) AS total,
+  CAST(CASE WHEN p_num < 0 THEN -((2 * -p_num + n) // (2 * n)) ELSE (2 * p_num + n) // (2 * n) END AS BIGINT) AS promotion
+FROM (
+  SELECT order_id, customer_id, order_date, CAST(count(*) AS BIGINT) AS n,
+         CAST(sum(sales) AS BIGINT) AS sales, CAST(sum(quantity) AS BIGINT) AS quantity,
+         CAST(sum(return_q) AS BIGINT) AS return_q,
+         CAST(sum(net_sales) AS BIGINT) AS s_net, CAST(sum(shipping_fee) AS BIGINT) AS s_ship,
+         CAST(sum(total) AS BIGINT) AS s_tot,
+         CAST(sum(sales) * count(*) + sum(shipping_fee) - sum(total) AS BIGINT) AS p_num
+  FROM ({CONFORMED_LINES}) l
+  GROUP BY order_id, customer_id, order_date
+) a
+"""
+
+ORDER_PROMOTION = f"""
+SELECT order_id, customer_id, order_date, CAST(promotion AS INTEGER) AS promotion
+FROM ({ORDER_AMOUNTS}) a
+"""
+
+TOTAL_BY_ORDER = f"""
+SELECT order_id, customer_id, order_date, CAST(sales AS INTEGER) AS sales,
+       CAST(quantity AS SMALLINT) AS quantity, CAST(return_q AS SMALLINT) AS return_q,
+       net_sales, shipping_fee, total, CAST(promotion AS DOUBLE) AS promotion
+FROM ({ORDER_AMOUNTS}) a
+"""
+
+# Paid lines with the order promotion and the per-order_id paid-line count.
+PAID_LINES = f"""
+SELECT l.*, a.promotion AS p, count(*) OVER (PARTITION BY l.order_id) AS n_paid
+FROM ({CONFORMED_LINES}) l
+JOIN ({ORDER_AMOUNTS}) a USING (order_id, customer_id, order_date)
+WHERE l.total > 0
+"""
+
+SALES_BY_SKU = f"""
+SELECT order_id, customer_id, order_date, sku_id, CAST(sales - p AS INTEGER) AS sales,
+       quantity, return_q, CAST(p AS DOUBLE) / n_paid AS promotion
+FROM ({PAID_LINES}) x
+"""
+
+NEGATIVE_LINE_SALES = f"""
+SELECT order_id, customer_id, order_date, sku_id, sales AS gross_sales,
+       CAST(p AS INTEGER) AS order_promotion, CAST(sales - p AS INTEGER) AS sales
+FROM ({PAID_LINES}) x
+WHERE sales - p < 0
+"""
+
+FACT_ORPHANS = f"""
+SELECT f.order_id, f.customer_id, f.order_date, f.sku_id,
+       d.date_id IS NULL AS missing_date, s.sku_id IS NULL AS missing_sku
+FROM ({SALES_BY_SKU}) f
+LEFT JOIN date_dimension d ON d.date_id = f.order_date
+LEFT JOIN sku_dimension s ON s.sku_id = f.sku_id
+WHERE d.date_id IS NULL OR s.sku_id IS NULL
+"""
+
+FACT_RECONCILIATION = f"""
+SELECT o.order_id, o.customer_id, o.order_date, o.sales AS order_sales,
+       o.promotion AS order_promotion, CAST(coalesce(l.line_rows, 0) AS BIGINT) AS line_rows,
+       CAST(l.line_sales AS BIGINT) AS line_sales, coalesce(l.line_rows, 0) > 0 AS paid
+FROM ({TOTAL_BY_ORDER}) o
+LEFT JOIN (
+  SELECT order_id, customer_id, order_date, count(*) AS line_rows, sum(sales) AS line_sales
+  FROM ({SALES_BY_SKU}) f GROUP BY ALL
+) l USING (order_id, customer_id, order_date)
+"""
+
+LOAD_DIM_DATE = """
+SELECT * FROM date_dimension
+UNION ALL
+SELECT CAST(d AS DATE) AS date_id, CAST(year(d) AS INTEGER), CAST(month(d) AS INTEGER),
+       strftime(d, '%b'), CAST(day(d) AS INTEGER), strftime(d, '%a')
+FROM generate_series(DATE '2025-01-01', DATE '2026-12-31', INTERVAL 1 DAY) g(d)
+WHERE CAST(d AS DATE) NOT IN (SELECT date_id FROM date_dimension)
+"""
+
+INCOMPLETE_PRODUCTS = """
+SELECT file_name, row_no, sku_id, list_filter([
+    CASE WHEN sku_id IS NULL THEN 'sku_id' END,
+    CASE WHEN sku_name IS NULL THEN 'sku_name' END,
+    CASE WHEN brand IS NULL THEN 'brand' END,
+    CASE WHEN item_id IS NULL THEN 'item_id' END,
+    CASE WHEN category IS NULL THEN 'category' END,
+    CASE WHEN list_price IS NULL THEN 'list_price' END], lambda x: x IS NOT NULL) AS missing
+FROM product_sheet
+WHERE sku_id IS NULL OR sku_name IS NULL OR brand IS NULL OR item_id IS NULL
+   OR category IS NULL OR list_price IS NULL
+"""
+
+PRODUCT_SHEET_REJECTS = """
+SELECT * FROM (
+  SELECT file_name, row_no, sku_id, list_filter([
+      CASE WHEN length(sku_id) > 20 THEN 'too_long:sku_id' END,
+      CASE WHEN length(sku_name) > 255 THEN 'too_long:sku_name' END,
+      CASE WHEN length(brand) > 10 THEN 'too_long:brand' END,
+      CASE WHEN length(item_id) > 20 THEN 'too_long:item_id' END], lambda x: x IS NOT NULL) AS reasons
+  FROM product_sheet
+  WHERE sku_id IS NOT NULL AND sku_name IS NOT NULL AND brand IS NOT NULL
+    AND item_id IS NOT NULL AND category IS NOT NULL AND list_price IS NOT NULL
+) r WHERE len(reasons) > 0
+"""

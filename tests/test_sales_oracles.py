@@ -1,0 +1,30 @@
+"""Spark jobs against their plain-SQL statements at sf0.01."""
+
+import pytest
+
+from shopstar.plans import jobs, reference_sql
+from tests.compare import assert_same, duck
+
+CASES = [
+    ("ingest_order_exports", reference_sql.CONFORMED_LINES),
+    ("quarantine_bad_lines", reference_sql.QUARANTINE_BAD_LINES),
+    ("order_promotion", reference_sql.ORDER_PROMOTION),
+    ("load_total_by_order", reference_sql.TOTAL_BY_ORDER),
+    ("load_sales_by_sku", reference_sql.SALES_BY_SKU),
+    ("negative_line_sales", reference_sql.NEGATIVE_LINE_SALES),
+    ("fact_orphans", reference_sql.FACT_ORPHANS),
+    ("fact_reconciliation", reference_sql.FACT_RECONCILIATION),
+    ("load_dim_date", reference_sql.LOAD_DIM_DATE),
+    ("incomplete_products", reference_sql.INCOMPLETE_PRODUCTS),
+    ("product_sheet_rejects", reference_sql.PRODUCT_SHEET_REJECTS),
+]
+
+
+@pytest.fixture(scope="module")
+def con(sf001):
+    return duck(sf001)
+
+
+@pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
+def test_job_matches_sql(spark, sf001, con, name, sql):
+    assert_same(getattr(jobs, name)(spark, sf001), con, sql)
