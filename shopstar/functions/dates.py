@@ -46,3 +46,9 @@ def weekday_name(d: Column) -> Column:
 
 def month_start(d: Column) -> Column:
     return F.trunc(d, "month")
+
+
+def utc_wall_clock(spark: SparkSession, ts: Column | str) -> Column:
+    """A ``timestamp`` instant as a ``timestamp_ntz`` holding its UTC wall-clock time."""
+    ts = F.col(ts) if isinstance(ts, str) else ts
+    return F.convert_timezone(F.lit(session_time_zone(spark)), F.lit("UTC"), ts.cast("timestamp_ntz"))

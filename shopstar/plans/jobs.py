@@ -14,8 +14,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.functions.dates import utc_instant
-from shopstar.operators import conform, dimensions, facts, integrity
+from shopstar.functions.created_date import created_date, created_kind
+from shopstar.functions.dates import utc_instant, utc_wall_clock
+from shopstar.operators import conform, dimensions, facts, integrity, mentions, posts, similarity
 from shopstar.operators.conform import LINE_KEY, ORDER_KEY
 from shopstar.plans import pipelines
 from shopstar.plans.mart import Mart
@@ -208,3 +209,74 @@ def fact_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("line_sales").cast("long").alias("line_sales"),
         (F.coalesce("line_rows", F.lit(0)) > 0).alias("paid"),
     )
+
+
+# --------------------------------------------------------------------------- posts
+
+# The search the capture tool ran: keyword and creation-date filter.
+SEARCH_KEYWORD = "aurelio"
+SEARCH_FROM = dt.date(2024, 1, 1)
+SEARCH_TO = dt.date(2024, 12, 31)
+
+
+def _pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "page_captures")
+
+
+def extract_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """One row per post of every captured page."""
+    return posts.extract_posts(_pages(spark, base_dir))
+
+
+def truncated_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return posts.truncated_posts(_pages(spark, base_dir))
+
+
+def post_count_per_page(spark: SparkSession, base_dir: str) -> DataFrame:
+    return posts.post_count_per_page(_pages(spark, base_dir))
+
+
+def distinct_created_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    return posts.distinct_created_text(_pages(spark, base_dir))
+
+
+def latest_capture_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return posts.latest_capture_posts(_pages(spark, base_dir))
+
+
+def author_post_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return posts.author_post_counts(latest_capture_posts(spark, base_dir))
+
+
+def post_search(spark: SparkSession, base_dir: str, keyword: str = SEARCH_KEYWORD,
+                date_from: dt.date = SEARCH_FROM, date_to: dt.date = SEARCH_TO) -> DataFrame:
+    return posts.post_search(spark, _pages(spark, base_dir), keyword, date_from, date_to)
+
+
+def keyword_mentions_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    return posts.keyword_mentions_daily(spark, _pages(spark, base_dir))
+
+
+def post_created_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each post's creation label resolved to a date relative to its capture time."""
+    pages = _pages(spark, base_dir).select(
+        "page_id", "html", "captured_at", utc_wall_clock(spark, "captured_at").alias("captured_utc")
+    )
+    p = posts.explode_posts(posts.with_posts(pages), keep=["page_id", "captured_at", "captured_utc"])
+    return p.select(
+        "page_id", "post_idx", "created_text", "captured_at",
+        created_date(F.col("created_text"), F.col("captured_utc")).alias("created_date"),
+        created_kind(F.col("created_text")).alias("label_kind"),
+    )
+
+
+def brand_mentions_in_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Latest-capture posts mentioning each product brand (any case)."""
+    brands = read_table(spark, base_dir, "sku_dimension").select(F.col("sku_brand").alias("brand"))
+    brands = brands.where(F.col("brand").isNotNull()).distinct()
+    return mentions.brand_mentions(latest_capture_posts(spark, base_dir), brands)
+
+
+def near_duplicate_captions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of lightly edited or reposted captions across search pages."""
+    return similarity.near_duplicate_captions(latest_capture_posts(spark, base_dir))
