@@ -127,3 +127,18 @@ def conformed_lines(rows: DataFrame, extra: dict[str, Column] | None = None) ->
     """
     latest = latest_copy(typed_lines(rows, extra))
     return latest.select(*LINE_COLUMNS, "source_file", "source_row")
+
+
+def valid_rows_keyed(rows: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
+    """Valid rows with the line key, provenance and the unrounded measures as ``raw_<column>``."""
+    raw = ["sales", "quantity", "returned_quantity", "net_sales", "shipping_fee", "total"]
+    return rows.where(is_valid(extra)).select(
+        F.col("order_id"),
+        F.col("customer").alias("customer_id"),
+        F.to_date("order_date").alias("order_date"),
+        F.col("sku_id"),
+        F.col("exported_at"),
+        F.col("file_name").alias("source_file"),
+        F.col("row_no").cast("int").alias("source_row"),
+        *[F.col(c).alias(f"raw_{c}") for c in raw],
+    )

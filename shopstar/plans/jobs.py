@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstar.functions.created_date import created_date, created_kind
-from shopstar.functions.dates import utc_instant, utc_wall_clock
-from shopstar.operators import conform, dimensions, facts, integrity, mentions, posts, similarity
+from shopstar.functions.dates import utc_date, utc_instant, utc_wall_clock
+from shopstar.operators import (baskets, conform, dimensions, facts, integrity, mentions, models, posts, reports,
+                                similarity, sketches)
 from shopstar.operators.conform import LINE_KEY, ORDER_KEY
 from shopstar.plans import pipelines
 from shopstar.plans.mart import Mart
-from shopstar.session import new_run_dir
+from shopstar.session import checkpoint_root, new_run_dir
 from shopstar.sources.tables import read_table
 
 # Default calendar year of the date-dimension load.
@@ -280,3 +281,134 @@ def brand_mentions_in_posts(spark: SparkSession, base_dir: str) -> DataFrame:
 def near_duplicate_captions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pairs of lightly edited or reposted captions across search pages."""
     return similarity.near_duplicate_captions(latest_capture_posts(spark, base_dir))
+
+
+# --------------------------------------------------------------------------- line quality reports
+
+def two_date_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.two_date_orders(lines(spark, base_dir))
+
+
+def duplicate_export_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.duplicate_export_lines(conform.valid_rows_keyed(read_table(spark, base_dir, "order_lines")))
+
+
+def late_arriving_lines(spark: SparkSession, base_dir: str, max_lag_days: int = 14) -> DataFrame:
+    rows = read_table(spark, base_dir, "order_lines")
+    first_seen = conform.valid_rows_keyed(rows).groupBy(*LINE_KEY).agg(
+        utc_date(spark, F.min("exported_at")).alias("first_export_date")
+    )
+    return reports.late_arriving_lines(conform.conformed_lines(rows), first_seen, max_lag_days)
+
+
+def return_updates(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.return_updates(conform.typed_lines(read_table(spark, base_dir, "order_lines")))
+
+
+def order_amount_inconsistency(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.order_amount_inconsistency(lines(spark, base_dir))
+
+
+def lines_per_order_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.lines_per_order_histogram(lines(spark, base_dir))
+
+
+def customer_identity_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.customer_identity_variants(lines(spark, base_dir))
+
+
+# --------------------------------------------------------------------------- dashboard measures
+
+def monthly_sales_by_brand(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.monthly_sales_by_brand(sales_star_view(spark, base_dir))
+
+
+def daily_sales_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.daily_sales_summary(_order_facts(spark, base_dir))
+
+
+def weekday_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.weekday_sales(_order_facts(spark, base_dir))
+
+
+def top_skus_by_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.top_skus_by_sales(lines(spark, base_dir))
+
+
+def customer_order_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.customer_order_summary(_order_facts(spark, base_dir))
+
+
+def return_rate_by_sku(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.return_rate_by_sku(lines(spark, base_dir))
+
+
+def promotion_depth_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.promotion_depth_by_month(_order_facts(spark, base_dir))
+
+
+def monthly_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.monthly_cohort_retention(_order_facts(spark, base_dir))
+
+
+def customer_rfm(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.customer_rfm(_order_facts(spark, base_dir))
+
+
+def sku_rolling_7day_units(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.sku_rolling_7day_units(lines(spark, base_dir))
+
+
+def customer_running_spend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return reports.customer_running_spend(_order_facts(spark, base_dir))
+
+
+# --------------------------------------------------------------------------- sketches and baskets
+
+def approx_distinct_customers_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_distinct_customers_monthly(lines(spark, base_dir))
+
+
+def approx_order_total_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    return sketches.approx_order_total_quantiles(_order_facts(spark, base_dir))
+
+
+def approx_top_skus(spark: SparkSession, base_dir: str) -> DataFrame:
+    checkpoint_root(spark)
+    return sketches.heavy_hitters(lines(spark, base_dir), "sku_id")
+
+
+def basket_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return baskets.basket_pairs(lines(spark, base_dir))
+
+
+def frequent_sku_sets(spark: SparkSession, base_dir: str) -> DataFrame:
+    return baskets.frequent_sku_sets(lines(spark, base_dir))
+
+
+def sku_co_purchase_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    edges = baskets.basket_pairs(lines(spark, base_dir))
+    return baskets.connected_components(edges).select(
+        F.col("node").alias("sku_id"), "component", "size"
+    )
+
+
+# --------------------------------------------------------------------------- models
+
+def customer_segments_kmeans(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.customer_segments(customer_rfm(spark, base_dir))
+
+
+def return_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Return-risk scores for 2025 lines from a model trained on earlier lines (model saved)."""
+    sheet = read_table(spark, base_dir, "product_sheet")
+    latest = dimensions.loadable_products(sheet).groupBy("sku_id").agg(
+        F.max(F.struct("exported_at", "file_name", "row_no", "brand", "category", "list_price")).alias("w")
+    ).select("sku_id", "w.brand", "w.category", "w.list_price")
+    path = new_run_dir(spark, "return-risk") + "/model"
+    scores, _ = models.return_risk(lines(spark, base_dir), latest, path)
+    return scores
+
+
+def daily_sales_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    return models.daily_sales_forecast(lines(spark, base_dir))
