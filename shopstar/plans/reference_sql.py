@@ -170,3 +170,189 @@ SELECT * FROM (
     AND item_id IS NOT NULL AND category IS NOT NULL AND list_price IS NOT NULL
 ) r WHERE len(reasons) > 0
 """
+
+def _split(sql: str, op: str) -> str:
+    """``sql`` over the export rows on one side of the 2025-01-01 UTC split."""
+    return sql.replace(
+        "FROM order_lines\n  WHERE ",
+        f"FROM order_lines\n  WHERE exported_at {op} TIMESTAMPTZ '2025-01-01 00:00:00+00' AND ",
+    )
+
+
+# Valid export rows keyed by line key, with provenance and unrounded measures.
+VALID_ROWS = """
+SELECT order_id, customer AS customer_id, CAST(order_date AS DATE) AS order_date, sku_id,
+       exported_at, file_name, row_no, returned_quantity,
+       sales, quantity, net_sales, shipping_fee, total
+FROM order_lines
+WHERE order_id IS NOT NULL AND customer IS NOT NULL AND order_date IS NOT NULL
+  AND sku_id IS NOT NULL AND sales IS NOT NULL AND quantity IS NOT NULL
+  AND returned_quantity IS NOT NULL AND net_sales IS NOT NULL
+  AND shipping_fee IS NOT NULL AND total IS NOT NULL
+  AND length(order_id) <= 20 AND length(sku_id) <= 20 AND length(customer) <= 255
+  AND quantity BETWEEN -32768 AND 32767 AND returned_quantity BETWEEN -32768 AND 32767
+"""
+
+TWO_DATE_ORDERS = f"""
+SELECT order_id, count(DISTINCT order_date) AS dates, count(DISTINCT customer_id) AS customers,
+       count(*) AS lines, min(order_date) AS first_date, max(order_date) AS last_date
+FROM ({CONFORMED_LINES}) l GROUP BY order_id HAVING count(DISTINCT order_date) > 1
+"""
+
+DUPLICATE_EXPORT_LINES = f"""
+SELECT order_id, customer_id, order_date, sku_id, count(*) AS copies,
+       count(DISTINCT file_name) AS files, min(exported_at) AS first_exported_at,
+       max(exported_at) AS last_exported_at,
+       count(DISTINCT (sales, quantity, returned_quantity, net_sales, shipping_fee, total)) > 1 AS changed
+FROM ({VALID_ROWS}) v
+GROUP BY order_id, customer_id, order_date, sku_id HAVING count(*) > 1
+"""
+
+LATE_ARRIVING_LINES = f"""
+SELECT l.order_id, l.customer_id, l.order_date, l.sku_id, f.first_export_date,
+       CAST(f.first_export_date - l.order_date AS INTEGER) AS lag_days
+FROM ({CONFORMED_LINES}) l
+JOIN (SELECT order_id, customer_id, order_date, sku_id,
+             CAST(timezone('UTC', min(exported_at)) AS DATE) AS first_export_date
+      FROM ({VALID_ROWS}) v GROUP BY ALL) f USING (order_id, customer_id, order_date, sku_id)
+WHERE f.first_export_date - l.order_date > 14
+"""
+
+RETURN_UPDATES = f"""
+SELECT order_id, customer_id, order_date, sku_id,
+       CAST(arg_min(returned_quantity, (exported_at, file_name, row_no)) AS INTEGER) AS earliest_return_q,
+       CAST(arg_max(returned_quantity, (exported_at, file_name, row_no)) AS INTEGER) AS latest_return_q,
+       min(exported_at) AS earliest_exported_at, max(exported_at) AS latest_exported_at
+FROM ({VALID_ROWS}) v
+GROUP BY order_id, customer_id, order_date, sku_id
+HAVING arg_min(returned_quantity, (exported_at, file_name, row_no))
+    <> arg_max(returned_quantity, (exported_at, file_name, row_no))
+"""
+
+ORDER_AMOUNT_INCONSISTENCY = f"""
+SELECT order_id, customer_id, order_date, count(*) AS lines,
+       count(DISTINCT net_sales) AS distinct_net_sales,
+       count(DISTINCT shipping_fee) AS distinct_shipping_fee,
+       count(DISTINCT total) AS distinct_total
+FROM ({CONFORMED_LINES}) l GROUP BY order_id, customer_id, order_date
+HAVING count(DISTINCT net_sales) > 1 OR count(DISTINCT shipping_fee) > 1 OR count(DISTINCT total) > 1
+"""
+
+LINES_PER_ORDER_HISTOGRAM = f"""
+SELECT lines, count(*) AS orders FROM (
+  SELECT count(*) AS lines FROM ({CONFORMED_LINES}) l GROUP BY order_id, customer_id, order_date
+) t GROUP BY lines
+"""
+
+CUSTOMER_IDENTITY_VARIANTS = f"""
+SELECT lower(regexp_replace(customer_id, '^\\s+|\\s+$', '', 'g')) AS normalized,
+       count(DISTINCT customer_id) AS variants,
+       count(DISTINCT (order_id, customer_id, order_date)) AS orders, count(*) AS lines
+FROM ({CONFORMED_LINES}) l GROUP BY 1 HAVING count(DISTINCT customer_id) > 1
+"""
+
+DAILY_SALES_SUMMARY = f"""
+SELECT order_date, count(*) AS orders, count(*) FILTER (WHERE total = 0) AS cancelled,
+       CAST(sum(sales) AS BIGINT) AS gross_sales, CAST(sum(total) AS BIGINT) AS order_total,
+       sum(promotion) AS promotion
+FROM ({TOTAL_BY_ORDER}) o GROUP BY order_date
+"""
+
+WEEKDAY_SALES = f"""
+SELECT CAST(isodow(order_date) AS INTEGER) AS weekday_no, strftime(order_date, '%a') AS dayname,
+       count(*) AS orders, CAST(sum(sales) AS BIGINT) AS gross_sales,
+       CAST(sum(total) AS BIGINT) AS order_total
+FROM ({TOTAL_BY_ORDER}) o GROUP BY 1, 2
+"""
+
+TOP_SKUS_BY_SALES = f"""
+SELECT CAST(row_number() OVER (ORDER BY gross_sales DESC, sku_id) AS INTEGER) AS rank,
+       sku_id, gross_sales, units, orders
+FROM (
+  SELECT sku_id, CAST(sum(sales) AS BIGINT) AS gross_sales, CAST(sum(quantity) AS BIGINT) AS units,
+         count(DISTINCT (order_id, customer_id, order_date)) AS orders
+  FROM ({CONFORMED_LINES}) l WHERE total > 0 GROUP BY sku_id
+) s
+ORDER BY gross_sales DESC, sku_id LIMIT 20
+"""
+
+CUSTOMER_ORDER_SUMMARY = f"""
+SELECT customer_id, count(*) AS orders, count(*) FILTER (WHERE total > 0) AS paid_orders,
+       min(order_date) AS first_order_date, max(order_date) AS last_order_date,
+       CAST(sum(sales) AS BIGINT) AS gross_sales, CAST(sum(total) AS BIGINT) AS spend,
+       CAST(sum(return_q) AS BIGINT) AS returned_units
+FROM ({TOTAL_BY_ORDER}) o GROUP BY customer_id
+"""
+
+RETURN_RATE_BY_SKU = f"""
+SELECT sku_id, CAST(sum(quantity) AS BIGINT) AS units, CAST(sum(return_q) AS BIGINT) AS returned,
+       CASE WHEN sum(quantity) <> 0 THEN sum(return_q) / sum(quantity) END AS return_rate
+FROM ({CONFORMED_LINES}) l GROUP BY sku_id
+"""
+
+PROMOTION_DEPTH_BY_MONTH = f"""
+SELECT date_trunc('month', order_date)::DATE AS month, count(*) AS orders,
+       CAST(sum(sales) AS BIGINT) AS gross_sales, sum(promotion) AS promotion,
+       CASE WHEN sum(sales) <> 0 THEN sum(promotion) / sum(sales) END AS depth
+FROM ({TOTAL_BY_ORDER}) o WHERE total > 0 GROUP BY 1
+"""
+
+MONTHLY_COHORT_RETENTION = f"""
+WITH a AS (
+  SELECT DISTINCT customer_id, date_trunc('month', order_date)::DATE AS month
+  FROM ({TOTAL_BY_ORDER}) o WHERE total > 0
+), c AS (SELECT customer_id, min(month) AS cohort_month FROM a GROUP BY customer_id)
+SELECT c.cohort_month,
+       CAST((year(a.month) - year(c.cohort_month)) * 12 + month(a.month) - month(c.cohort_month) AS INTEGER)
+         AS month_offset,
+       count(DISTINCT a.customer_id) AS customers,
+       (SELECT count(*) FROM c c2 WHERE c2.cohort_month = c.cohort_month) AS cohort_size
+FROM a JOIN c USING (customer_id) GROUP BY 1, 2
+"""
+
+CUSTOMER_RFM = f"""
+SELECT customer_id, CAST(DATE '2025-07-01' - max(order_date) AS INTEGER) AS recency_days,
+       count(*) AS frequency, CAST(sum(total) AS BIGINT) AS monetary
+FROM ({TOTAL_BY_ORDER}) o WHERE total > 0 AND order_date < DATE '2025-07-01' GROUP BY customer_id
+"""
+
+SKU_ROLLING_7DAY_UNITS = f"""
+SELECT sku_id, order_date, units_day,
+       CAST(sum(units_day) OVER (PARTITION BY sku_id ORDER BY order_date
+            RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS BIGINT) AS units_7d
+FROM (SELECT sku_id, order_date, CAST(sum(quantity) AS BIGINT) AS units_day
+      FROM ({CONFORMED_LINES}) l GROUP BY sku_id, order_date) d
+"""
+
+CUSTOMER_RUNNING_SPEND = f"""
+SELECT customer_id, order_id, order_date,
+       CAST(row_number() OVER w AS INTEGER) AS order_seq,
+       CAST(sum(total) OVER w AS BIGINT) AS running_total
+FROM ({TOTAL_BY_ORDER}) o
+WINDOW w AS (PARTITION BY customer_id ORDER BY order_date, order_id
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
+
+PER_COLUMN_GUARD = f"""
+WITH old AS ({_split(SALES_BY_SKU, "<")}),
+new AS ({_split(SALES_BY_SKU, ">=")})
+SELECT * FROM new
+WHERE order_id NOT IN (SELECT order_id FROM old) AND customer_id NOT IN (SELECT customer_id FROM old)
+  AND order_date NOT IN (SELECT order_date FROM old) AND sku_id NOT IN (SELECT sku_id FROM old)
+"""
+
+INCREMENTAL_SALES_BY_SKU = f"""
+WITH old AS ({_split(SALES_BY_SKU, "<")}),
+new AS ({_split(SALES_BY_SKU, ">=")})
+SELECT * FROM new n
+WHERE NOT EXISTS (SELECT 1 FROM old o WHERE o.order_id = n.order_id AND o.customer_id = n.customer_id
+                  AND o.order_date = n.order_date AND o.sku_id = n.sku_id)
+"""
+
+INCREMENTAL_TOTAL_BY_ORDER = f"""
+WITH old AS ({_split(TOTAL_BY_ORDER, "<")}),
+new AS ({_split(TOTAL_BY_ORDER, ">=")})
+SELECT * FROM new n
+WHERE NOT EXISTS (SELECT 1 FROM old o WHERE o.order_id = n.order_id AND o.customer_id = n.customer_id
+                  AND o.order_date = n.order_date)
+"""

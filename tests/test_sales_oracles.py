@@ -17,6 +17,26 @@ CASES = [
     ("load_dim_date", reference_sql.LOAD_DIM_DATE),
     ("incomplete_products", reference_sql.INCOMPLETE_PRODUCTS),
     ("product_sheet_rejects", reference_sql.PRODUCT_SHEET_REJECTS),
+    ("two_date_orders", reference_sql.TWO_DATE_ORDERS),
+    ("duplicate_export_lines", reference_sql.DUPLICATE_EXPORT_LINES),
+    ("late_arriving_lines", reference_sql.LATE_ARRIVING_LINES),
+    ("return_updates", reference_sql.RETURN_UPDATES),
+    ("order_amount_inconsistency", reference_sql.ORDER_AMOUNT_INCONSISTENCY),
+    ("lines_per_order_histogram", reference_sql.LINES_PER_ORDER_HISTOGRAM),
+    ("customer_identity_variants", reference_sql.CUSTOMER_IDENTITY_VARIANTS),
+    ("daily_sales_summary", reference_sql.DAILY_SALES_SUMMARY),
+    ("weekday_sales", reference_sql.WEEKDAY_SALES),
+    ("top_skus_by_sales", reference_sql.TOP_SKUS_BY_SALES),
+    ("customer_order_summary", reference_sql.CUSTOMER_ORDER_SUMMARY),
+    ("return_rate_by_sku", reference_sql.RETURN_RATE_BY_SKU),
+    ("promotion_depth_by_month", reference_sql.PROMOTION_DEPTH_BY_MONTH),
+    ("monthly_cohort_retention", reference_sql.MONTHLY_COHORT_RETENTION),
+    ("customer_rfm", reference_sql.CUSTOMER_RFM),
+    ("sku_rolling_7day_units", reference_sql.SKU_ROLLING_7DAY_UNITS),
+    ("customer_running_spend", reference_sql.CUSTOMER_RUNNING_SPEND),
+    ("per_column_guard", reference_sql.PER_COLUMN_GUARD),
+    ("incremental_sales_by_sku", reference_sql.INCREMENTAL_SALES_BY_SKU),
+    ("incremental_total_by_order", reference_sql.INCREMENTAL_TOTAL_BY_ORDER),
 ]
 
 
