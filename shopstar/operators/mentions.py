@@ -63,17 +63,16 @@ def _substring_hits(posts: DataFrame, brands: DataFrame) -> DataFrame:
     keyed = brands.select("brand", F.lower("brand").alias("needle")).where(F.length("needle") > 0)
     lengths = [r["n"] for r in keyed.select(F.length("needle").alias("n")).distinct().collect()]
     text = F.lower(F.col("caption"))
+
+    def windows(n: int):
+        # Every substring of length n (none when the text is shorter).
+        starts = F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1)))
+        return F.when(F.length(text) >= n, F.transform(starts, lambda i: F.substring(text, i, n)))
+
     subs = posts.select(
         "post_key",
-        F.explode(
-            F.flatten(F.array(*[
-                F.transform(
-                    F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(0))),
-                    lambda i, n=n: F.substring(text, i, n),
-                )
-                for n in lengths
-            ]))
-        ).alias("needle"),
+        F.explode(F.flatten(F.array(*[F.coalesce(windows(n), F.array().cast("array<string>"))
+                                      for n in lengths]))).alias("needle"),
     ).distinct()
     return subs.join(keyed, "needle").select("post_key", "brand").distinct()
 
