@@ -19,7 +19,7 @@ from shopstar.functions.dates import utc_date, utc_instant, utc_wall_clock
 from shopstar.operators import (baskets, conform, dimensions, facts, integrity, mentions, models, posts, reports,
                                 similarity, sketches)
 from shopstar.operators.conform import LINE_KEY, ORDER_KEY
-from shopstar.plans import pipelines
+from shopstar.plans import exports, pipelines, workbook
 from shopstar.plans.mart import Mart
 from shopstar.session import checkpoint_root, new_run_dir
 from shopstar.sources.tables import read_table
@@ -412,3 +412,63 @@ def return_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_sales_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
     return models.daily_sales_forecast(lines(spark, base_dir))
+
+
+# --------------------------------------------------------------------------- CSV exchange and warehouse export
+
+def csv_schema_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Records of exported CSV files bound to the dimension's four string columns."""
+    rows, _ = exports.scan_csv_exports(spark, read_table(spark, base_dir, "csv_exports"))
+    return rows
+
+
+def csv_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The product dimension written as CSV with a header and read back."""
+    return exports.csv_round_trip(spark, read_table(spark, base_dir, "sku_dimension"),
+                                  new_run_dir(spark, "csv-round-trip"))
+
+
+def _exported_dimension(spark: SparkSession, base_dir: str) -> exports.WarehouseLoad:
+    dim = load_dim_sku(spark, base_dir)
+    return exports.export_to_warehouse(spark, dim, Mart(spark, new_run_dir(spark, "warehouse")), "dim_sku")
+
+
+def export_dim_sku_to_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The warehouse copy of the product dimension after a replace-all load through CSV."""
+    return _exported_dimension(spark, base_dir).table
+
+
+def warehouse_load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _exported_dimension(spark, base_dir).audit
+
+
+def export_preview(spark: SparkSession, base_dir: str) -> DataFrame:
+    return exports.preview(load_dim_sku(spark, base_dir), "sku_id")
+
+
+# --------------------------------------------------------------------------- workbooks
+
+def xlsx_sheet_scan(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed rows of the ``transaction`` sheet of every raw order workbook."""
+    return workbook.transaction_rows(read_table(spark, base_dir, "workbooks"))
+
+
+def workbook_sales_by_sku(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The line fact built straight from the raw order workbooks."""
+    rows = workbook.as_export_rows(read_table(spark, base_dir, "workbooks"))
+    mart = _mart(spark, "workbook-sales")
+    mart.overwrite(conform.quarantine(rows, workbook.WHOLE_NUMBER_CHECKS), "staging_rejects")
+    lines_ = conform.conformed_lines(rows, workbook.WHOLE_NUMBER_CHECKS)
+    result = pipelines.load_sales_by_sku(mart, lines_, read_table(spark, base_dir, "date_dimension"),
+                                         read_table(spark, base_dir, "sku_dimension"))
+    return result.table
+
+
+def workbook_total_by_order(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The order fact built straight from the raw order workbooks."""
+    rows = workbook.as_export_rows(read_table(spark, base_dir, "workbooks"))
+    mart = _mart(spark, "workbook-orders")
+    mart.overwrite(conform.quarantine(rows, workbook.WHOLE_NUMBER_CHECKS), "staging_rejects")
+    lines_ = conform.conformed_lines(rows, workbook.WHOLE_NUMBER_CHECKS)
+    result = pipelines.load_total_by_order(mart, lines_, read_table(spark, base_dir, "date_dimension"))
+    return result.table
