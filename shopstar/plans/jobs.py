@@ -457,8 +457,8 @@ def workbook_sales_by_sku(spark: SparkSession, base_dir: str) -> DataFrame:
     """The line fact built straight from the raw order workbooks."""
     rows = workbook.as_export_rows(read_table(spark, base_dir, "workbooks"))
     mart = _mart(spark, "workbook-sales")
-    mart.overwrite(conform.quarantine(rows, workbook.WHOLE_NUMBER_CHECKS), "staging_rejects")
-    lines_ = conform.conformed_lines(rows, workbook.WHOLE_NUMBER_CHECKS)
+    mart.overwrite(conform.quarantine(rows, workbook.whole_number_checks()), "staging_rejects")
+    lines_ = conform.conformed_lines(rows, workbook.whole_number_checks())
     result = pipelines.load_sales_by_sku(mart, lines_, read_table(spark, base_dir, "date_dimension"),
                                          read_table(spark, base_dir, "sku_dimension"))
     return result.table
@@ -468,7 +468,7 @@ def workbook_total_by_order(spark: SparkSession, base_dir: str) -> DataFrame:
     """The order fact built straight from the raw order workbooks."""
     rows = workbook.as_export_rows(read_table(spark, base_dir, "workbooks"))
     mart = _mart(spark, "workbook-orders")
-    mart.overwrite(conform.quarantine(rows, workbook.WHOLE_NUMBER_CHECKS), "staging_rejects")
-    lines_ = conform.conformed_lines(rows, workbook.WHOLE_NUMBER_CHECKS)
+    mart.overwrite(conform.quarantine(rows, workbook.whole_number_checks()), "staging_rejects")
+    lines_ = conform.conformed_lines(rows, workbook.whole_number_checks())
     result = pipelines.load_total_by_order(mart, lines_, read_table(spark, base_dir, "date_dimension"))
     return result.table

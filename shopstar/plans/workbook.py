@@ -29,11 +29,12 @@ TRANSACTION_COLUMNS = {
     "total": ("total", "number"),
 }
 
-# Extra validation for spreadsheet quantities.
-WHOLE_NUMBER_CHECKS = {
-    "not_whole:quantity": F.col("quantity") != F.floor("quantity"),
-    "not_whole:returned_quantity": F.col("returned_quantity") != F.floor("returned_quantity"),
-}
+def whole_number_checks() -> dict:
+    """Extra validation for spreadsheet quantities: they must be whole numbers."""
+    return {
+        "not_whole:quantity": F.col("quantity") != F.floor("quantity"),
+        "not_whole:returned_quantity": F.col("returned_quantity") != F.floor("returned_quantity"),
+    }
 
 
 def transaction_rows(workbooks: DataFrame) -> DataFrame:
