@@ -39,8 +39,18 @@ def lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return conform.conformed_lines(read_table(spark, base_dir, "order_lines"))
 
 
+def reused_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The conformed lines, checkpointed for jobs that read them several times.
+
+    The line fact reads the lines three times (lines, order amounts, paid-line
+    counts); one reliable checkpoint replaces three scans and de-duplications.
+    """
+    checkpoint_root(spark)
+    return lines(spark, base_dir).checkpoint()
+
+
 def _line_facts(spark: SparkSession, base_dir: str) -> DataFrame:
-    return facts.sales_by_sku(lines(spark, base_dir))
+    return facts.sales_by_sku(reused_lines(spark, base_dir))
 
 
 def _order_facts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -112,7 +122,7 @@ def load_sales_by_sku(spark: SparkSession, base_dir: str, deduct: str = "order")
     """The line fact; published only when its key checks pass against the given dimensions."""
     result = pipelines.load_sales_by_sku(
         _mart(spark, "sales-by-sku"),
-        lines(spark, base_dir),
+        reused_lines(spark, base_dir),
         read_table(spark, base_dir, "date_dimension"),
         read_table(spark, base_dir, "sku_dimension"),
         deduct,
@@ -169,8 +179,9 @@ def sales_star_view(spark: SparkSession, base_dir: str, year: int = CALENDAR_YEA
 def _split_lines(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     rows = read_table(spark, base_dir, "order_lines")
     cut = utc_instant(INCREMENTAL_SPLIT)
-    return (conform.conformed_lines(rows.where(F.col("exported_at") < cut)),
-            conform.conformed_lines(rows.where(F.col("exported_at") >= cut)))
+    checkpoint_root(spark)
+    return (conform.conformed_lines(rows.where(F.col("exported_at") < cut)).checkpoint(),
+            conform.conformed_lines(rows.where(F.col("exported_at") >= cut)).checkpoint())
 
 
 def per_column_guard(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -192,12 +203,12 @@ def incremental_total_by_order(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def negative_line_sales(spark: SparkSession, base_dir: str) -> DataFrame:
-    return facts.sales_by_sku_with_gross(lines(spark, base_dir)).where(F.col("sales") < 0)
+    return facts.sales_by_sku_with_gross(reused_lines(spark, base_dir)).where(F.col("sales") < 0)
 
 
 def fact_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order-fact rows beside the line-fact rows of the same order."""
-    l = lines(spark, base_dir)
+    l = reused_lines(spark, base_dir)
     orders = facts.total_by_order(l)
     per_order = facts.sales_by_sku(l).groupBy(*ORDER_KEY).agg(
         F.count(F.lit(1)).alias("line_rows"), F.sum("sales").alias("line_sales")
@@ -406,7 +417,7 @@ def return_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
         F.max(F.struct("exported_at", "file_name", "row_no", "brand", "category", "list_price")).alias("w")
     ).select("sku_id", "w.brand", "w.category", "w.list_price")
     path = new_run_dir(spark, "return-risk") + "/model"
-    scores, _ = models.return_risk(lines(spark, base_dir), latest, path)
+    scores, _ = models.return_risk(reused_lines(spark, base_dir), latest, path)
     return scores
 
 
