@@ -20,10 +20,6 @@ from shopstar.functions.text import normalize_handle
 from shopstar.operators.conform import LINE_KEY, ORDER_KEY
 
 
-def _order_key_struct():
-    return F.struct(*[F.col(c) for c in ORDER_KEY])
-
-
 # --------------------------------------------------------------------------- line quality
 
 def two_date_orders(lines: DataFrame) -> DataFrame:
@@ -268,3 +264,15 @@ def customer_running_spend(orders: DataFrame) -> DataFrame:
         (F.col("orders_before") + F.col("seq_in_day")).cast("int").alias("order_seq"),
         (F.col("spend_before") + F.col("spend_in_day")).cast("long").alias("running_total"),
     )
+
+
+def line_key_violations(rows: DataFrame) -> DataFrame:
+    """Line keys held by more than one row of the same export file (nulls group together)."""
+    return (
+        rows.groupBy(
+            "file_name", "order_id", F.col("customer").alias("customer_id"),
+            F.to_date("order_date").alias("order_date"), "sku_id",
+        )
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .where(F.col("copies") > 1)
+    )

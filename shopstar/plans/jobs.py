@@ -316,6 +316,11 @@ def return_updates(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.return_updates(conform.typed_lines(read_table(spark, base_dir, "order_lines")))
 
 
+def line_key_violations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Primary-key violations of the line grain within each export file."""
+    return reports.line_key_violations(read_table(spark, base_dir, "order_lines"))
+
+
 def order_amount_inconsistency(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.order_amount_inconsistency(lines(spark, base_dir))
 

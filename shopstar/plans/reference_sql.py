@@ -356,3 +356,9 @@ SELECT * FROM new n
 WHERE NOT EXISTS (SELECT 1 FROM old o WHERE o.order_id = n.order_id AND o.customer_id = n.customer_id
                   AND o.order_date = n.order_date)
 """
+
+LINE_KEY_VIOLATIONS = """
+SELECT file_name, order_id, customer AS customer_id, CAST(order_date AS DATE) AS order_date, sku_id,
+       count(*) AS copies
+FROM order_lines GROUP BY ALL HAVING count(*) > 1
+"""

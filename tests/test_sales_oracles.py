@@ -7,6 +7,7 @@ from tests.compare import assert_same, duck
 
 CASES = [
     ("ingest_order_exports", reference_sql.CONFORMED_LINES),
+    ("line_key_violations", reference_sql.LINE_KEY_VIOLATIONS),
     ("quarantine_bad_lines", reference_sql.QUARANTINE_BAD_LINES),
     ("order_promotion", reference_sql.ORDER_PROMOTION),
     ("load_total_by_order", reference_sql.TOTAL_BY_ORDER),
