@@ -7,10 +7,11 @@ group instead of enumerating the pairs inside each basket, so one very
 large order does not explode quadratically.
 
 SKU families are the connected components of the frequent-pair graph,
-found by iterative minimum-label propagation: each round every node takes
-the smallest label among itself and its neighbours, and rounds repeat until
-no label changes (at most the graph's diameter).  Each round's labels are
-checkpointed to keep the lineage short.
+found by iterative minimum-label propagation with pointer jumping: each
+round every node takes the smallest label among itself and its neighbours,
+then the label of that label, so paths shrink geometrically and the number
+of rounds grows with the logarithm of the diameter rather than the
+diameter.  Each round's labels are checkpointed to keep the lineage short.
 """
 
 from __future__ import annotations
@@ -77,7 +78,13 @@ def connected_components(edges: DataFrame, src: str = "sku_a", dst: str = "sku_b
     labels = both.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")).checkpoint()
     while True:
         offers = both.join(labels, both["b"] == labels["node"]).select(F.col("a").alias("node"), "label")
-        new = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label")).checkpoint()
+        hop = labels.unionByName(offers).groupBy("node").agg(F.min("label").alias("label"))
+        # Pointer jumping: also take the label held by the node named by the label.
+        jump = hop.alias("h").join(hop.alias("t"), F.col("h.label") == F.col("t.node"), "left").select(
+            F.col("h.node").alias("node"),
+            F.least(F.col("h.label"), F.coalesce(F.col("t.label"), F.col("h.label"))).alias("label"),
+        )
+        new = jump.checkpoint()
         changed = new.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label"))
         if changed.limit(1).count() == 0:
             labels = new
