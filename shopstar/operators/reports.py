@@ -276,3 +276,14 @@ def line_key_violations(rows: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
+
+
+def unmatched_skus(lines: DataFrame, dimension: DataFrame) -> DataFrame:
+    """SKUs on paid lines with no product-dimension row: lines, units and gross sales each."""
+    paid = lines.where(F.col("total") > 0)
+    missing = paid.join(dimension.select("sku_id"), "sku_id", "left_anti")
+    return missing.groupBy("sku_id").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.sum("quantity").cast("long").alias("units"),
+        F.sum("sales").cast("long").alias("gross_sales"),
+    )

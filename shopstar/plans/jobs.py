@@ -329,6 +329,11 @@ def lines_per_order_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.lines_per_order_histogram(lines(spark, base_dir))
 
 
+def unmatched_skus(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SKUs sold on paid lines that the loaded product dimension does not hold."""
+    return reports.unmatched_skus(lines(spark, base_dir), _sku_load(spark, base_dir).dimension)
+
+
 def customer_identity_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.customer_identity_variants(lines(spark, base_dir))
 

@@ -66,3 +66,15 @@ def test_changes_report(spark, data_root):
                     want.add((r.sku_id, col, dv, sv))
     got = {tuple(r) for r in jobs.sku_changes_report(spark, base).collect()}
     assert got == want
+
+
+def test_unmatched_skus(spark, data_root):
+    base = os.path.join(data_root, "sf0.01")
+    _, dim, _ = replay(base)
+    want = {}
+    for r in jobs.lines(spark, base).where("total > 0").collect():
+        if r.sku_id not in dim:
+            n, u, g = want.get(r.sku_id, (0, 0, 0))
+            want[r.sku_id] = (n + 1, u + r.quantity, g + r.sales)
+    got = {r.sku_id: (r.lines, r.units, r.gross_sales) for r in jobs.unmatched_skus(spark, base).collect()}
+    assert got == want
