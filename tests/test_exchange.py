@@ -93,3 +93,56 @@ def test_workbook_round_trip(spark):
 def test_workbook_jobs_run(spark, sf0001):
     assert jobs.xlsx_sheet_scan(spark, sf0001).count() > 0
     assert jobs.workbook_total_by_order(spark, sf0001).count() > 0
+
+
+def _records(text):
+    """Character-by-character CSV reader used as an independent check."""
+    records, field, row, quoted, was_quoted, i = [], [], [], False, False, 0
+    while i < len(text):
+        ch = text[i]
+        if quoted:
+            if ch == '"' and i + 1 < len(text) and text[i + 1] == '"':
+                field.append('"')
+                i += 1
+            elif ch == '"':
+                quoted = False
+            else:
+                field.append(ch)
+        elif ch == '"':
+            quoted, was_quoted = True, True
+        elif ch == ",":
+            row.append("".join(field))
+            field, was_quoted = [], False
+        elif ch in "\r\n":
+            if ch == "\r" and i + 1 < len(text) and text[i + 1] == "\n":
+                i += 1
+            row.append("".join(field))
+            records.append(row)
+            field, row, was_quoted = [], [], False
+        else:
+            field.append(ch)
+        i += 1
+    if field or row or was_quoted:
+        row.append("".join(field))
+        records.append(row)
+    return records
+
+
+def test_csv_scan_on_exports(spark, data_root):
+    import os
+
+    base = os.path.join(data_root, "sf0.1")
+    files = spark.read.parquet(f"{base}/csv_exports.parquet").collect()
+    want = set()
+    refused_want = {}
+    for f in files:
+        data = _records(f.content)[1:]
+        bad = [i for i, r in enumerate(data, start=1) if len(r) != 4]
+        if bad:
+            refused_want[f.file_name] = bad
+            continue
+        for i, r in enumerate(data, start=1):
+            want.add((f.file_name, i, *[v if v != "" else None for v in r]))
+    rows, refused = exports.scan_csv_exports(spark, spark.read.parquet(f"{base}/csv_exports.parquet"))
+    assert {tuple(r) for r in rows.collect()} == want
+    assert {r.file_name: list(r.bad_records) for r in refused.collect()} == refused_want
