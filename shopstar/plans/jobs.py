@@ -275,11 +275,16 @@ def post_created_date(spark: SparkSession, base_dir: str) -> DataFrame:
         "page_id", "html", "captured_at", utc_wall_clock(spark, "captured_at").alias("captured_utc")
     )
     p = posts.explode_posts(posts.with_posts(pages), keep=["page_id", "captured_at", "captured_utc"])
-    return p.select(
-        "page_id", "post_idx", "created_text", "captured_at",
+    resolved = p.select(
+        "page_id", "post_idx", "created_text", "captured_at", "captured_utc",
         created_date(F.col("created_text"), F.col("captured_utc")).alias("created_date"),
         created_kind(F.col("created_text")).alias("label_kind"),
     )
+    # A label naming a day after the capture cannot be right; flag it for review.
+    return resolved.select(
+        "page_id", "post_idx", "created_text", "captured_at", "created_date", "label_kind",
+        (F.col("created_date") > F.to_date("captured_utc")).alias("after_capture"),
+    )
 
 
 def brand_mentions_in_posts(spark: SparkSession, base_dir: str) -> DataFrame:
