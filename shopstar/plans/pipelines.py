@@ -82,15 +82,16 @@ def fact_checks(
 
 
 def load_fact(
-    mart: Mart, name: str, fact: DataFrame, key: list[str], dim_date: DataFrame, dim_sku: DataFrame | None
+    mart: Mart, name: str, fact: DataFrame, key: list[str], dim_date: DataFrame, dim_sku: DataFrame | None,
+    extra_checks: dict[str, DataFrame] | None = None,
 ) -> LoadResult:
     """Check a fact and overwrite its table only when every check passes."""
     fact = fact.checkpoint()
-    violations = fact_checks(fact, key, dim_date, dim_sku)
-    failed = {k: v for k, v in violations.items() if v.limit(1).count() > 0}
+    checks = {**fact_checks(fact, key, dim_date, dim_sku), **(extra_checks or {})}
+    # Each check runs once: its result is written beside the table and then inspected.
+    written = {k: mart.overwrite(v, f"{name}_violations_{k}") for k, v in checks.items()}
+    failed = {k: v for k, v in written.items() if v.limit(1).count() > 0}
     if failed:
-        for k, v in failed.items():
-            mart.overwrite(v, f"{name}_violations_{k}")
         return LoadResult(fact, False, failed)
     mart.publish_together({name: fact})
     return LoadResult(fact, True, {})
@@ -103,12 +104,8 @@ def load_sales_by_sku(
 
 
 def load_total_by_order(mart: Mart, lines: DataFrame, dim_date: DataFrame) -> LoadResult:
-    fact = facts.total_by_order(lines)
-    result = load_fact(mart, "total_by_order", fact, ORDER_KEY, dim_date, None)
-    overflow = facts.smallint_overflows(lines)
-    if result.published and overflow.limit(1).count() > 0:
-        raise CheckFailed("total_by_order: quantity sum outside SMALLINT")
-    return result
+    return load_fact(mart, "total_by_order", facts.total_by_order(lines), ORDER_KEY, dim_date, None,
+                     {"smallint_overflow": facts.smallint_overflows(lines)})
 
 
 # --------------------------------------------------------------------------- nightly refresh
@@ -145,6 +142,8 @@ def refresh(
     for name, df, key in (("sales_by_sku", line_kept, LINE_KEY), ("total_by_order", order_kept, ORDER_KEY)):
         if integrity.primary_key_violations(df, key).limit(1).count() > 0:
             raise CheckFailed(f"{name}: primary key violated; nothing published")
+    if facts.smallint_overflows(lines).limit(1).count() > 0:
+        raise CheckFailed("total_by_order: quantity sum outside SMALLINT; nothing published")
 
     line_rej = mart.overwrite(line_rejected, "sales_by_sku_rejects")
     order_rej = mart.overwrite(order_rejected, "total_by_order_rejects")

@@ -87,3 +87,17 @@ def test_smallint_overflow_is_reported(spark):
     assert facts.smallint_overflows(l).count() == 1
     assert facts.total_by_order(l).first().quantity is None
     assert F is not None
+
+
+def test_overflowing_order_is_not_published(spark):
+    from shopstar.plans import pipelines
+    from shopstar.plans.mart import Mart
+    from shopstar.session import new_run_dir
+
+    data = [("Q1", "c", dt.datetime(2024, 1, 1), f"S{i}", 1.0, 20000, 0, 1.0, 0.0, 1.0) for i in range(2)]
+    l = conform.conformed_lines(rows(spark, data))
+    dates = spark.createDataFrame([(dt.date(2024, 1, 1),)], "date_id date")
+    mart = Mart(spark, new_run_dir(spark, "overflow-test"))
+    result = pipelines.load_total_by_order(mart, l, dates)
+    assert not result.published and set(result.violations) == {"smallint_overflow"}
+    assert not mart.exists("_published")
