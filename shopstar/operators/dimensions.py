@@ -17,6 +17,7 @@ boolean per file) are decided in order on the driver.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -35,14 +36,21 @@ SHEET_MAX_LENGTHS = {"sku_id": 20, "sku_name": 255, "brand": 10, "item_id": 20}
 
 # --------------------------------------------------------------------------- calendar
 
-def calendar(spark: SparkSession, year: int) -> DataFrame:
-    """Days from ``year``-01-01 to ``year+1``-12-31 with their calendar attributes."""
-    days = spark.range(1).select(
-        F.explode(
-            F.sequence(F.make_date(F.lit(year), F.lit(1), F.lit(1)),
-                       F.make_date(F.lit(year + 1), F.lit(12), F.lit(31)))
-        ).alias("date_id")
-    )
+def calendar_bounds(year: int | None = None) -> tuple[dt.date, dt.date]:
+    """1 January of ``year`` (default: the current year) to 31 December of the next year."""
+    year = dt.date.today().year if year is None else year
+    return dt.date(year, 1, 1), dt.date(year + 1, 12, 31)
+
+
+def calendar(spark: SparkSession, year: int | None = None,
+             start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Every day from ``start`` to ``end`` (both included) with its calendar attributes.
+
+    Without explicit bounds the range is :func:`calendar_bounds` of ``year``.
+    """
+    if start is None or end is None:
+        start, end = calendar_bounds(year)
+    days = spark.range(1).select(F.explode(F.sequence(F.lit(start), F.lit(end))).alias("date_id"))
     return calendar_attributes(days)
 
 
