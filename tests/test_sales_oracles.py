@@ -1,5 +1,7 @@
 """Spark jobs against their plain-SQL statements at sf0.01."""
 
+import os
+
 import pytest
 
 from shopstar.plans import jobs, reference_sql
@@ -41,11 +43,13 @@ CASES = [
 ]
 
 
-@pytest.fixture(scope="module")
-def con(sf001):
-    return duck(sf001)
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def scale(request, data_root):
+    base = os.path.join(data_root, request.param)
+    return base, duck(base)
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_job_matches_sql(spark, sf001, con, name, sql):
-    assert_same(getattr(jobs, name)(spark, sf001), con, sql)
+def test_job_matches_sql(spark, scale, name, sql):
+    base, con = scale
+    assert_same(getattr(jobs, name)(spark, base), con, sql)
