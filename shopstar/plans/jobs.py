@@ -191,15 +191,17 @@ def per_column_guard(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def incremental_sales_by_sku(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Batch line-fact rows whose full line key is new to the existing fact."""
+    """Batch line-fact rows whose full line key is new to the existing fact, appended to it."""
     old, new = _split_lines(spark, base_dir)
-    return integrity.insert_new_keys(facts.sales_by_sku(new), facts.sales_by_sku(old), LINE_KEY)
+    return pipelines.append_new_facts(_mart(spark, "incremental-sales"), "sales_by_sku",
+                                      facts.sales_by_sku(old), facts.sales_by_sku(new), LINE_KEY)
 
 
 def incremental_total_by_order(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Batch order-fact rows whose order key is new to the existing fact."""
+    """Batch order-fact rows whose order key is new to the existing fact, appended to it."""
     old, new = _split_lines(spark, base_dir)
-    return integrity.insert_new_keys(facts.total_by_order(new), facts.total_by_order(old), ORDER_KEY)
+    return pipelines.append_new_facts(_mart(spark, "incremental-orders"), "total_by_order",
+                                      facts.total_by_order(old), facts.total_by_order(new), ORDER_KEY)
 
 
 def negative_line_sales(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -108,6 +108,19 @@ def load_total_by_order(mart: Mart, lines: DataFrame, dim_date: DataFrame) -> Lo
                      {"smallint_overflow": facts.smallint_overflows(lines)})
 
 
+def append_new_facts(mart: Mart, name: str, existing: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
+    """Incremental load: append batch rows whose key the fact table lacks; return them.
+
+    The table is created from ``existing`` on first use.  Rows already in the
+    table are never changed, and a rerun with the same batch appends nothing.
+    """
+    table = mart.create_if_absent(name, existing)
+    new = integrity.insert_new_keys(batch, table, key).checkpoint()
+    if count_rows(new) > 0:
+        mart.append(new, name)
+    return new
+
+
 # --------------------------------------------------------------------------- nightly refresh
 
 def refresh(

@@ -64,3 +64,16 @@ def test_dim_sku_load_is_rerun_safe(spark):
     assert first.count() == 2
     again, _ = pipelines.load_dim_sku(mart, sheet, existing)
     assert sorted(tuple(r) for r in again.collect()) == sorted(tuple(r) for r in first.collect())
+
+
+def test_incremental_fact_append_is_rerun_safe(spark):
+    mart = Mart(spark, new_run_dir(spark, "incremental-test"))
+    cols = "order_id string, customer_id string, order_date date, total int"
+    d = dt.date(2024, 1, 1)
+    existing = spark.createDataFrame([("A", "c", d, 10)], cols)
+    batch = spark.createDataFrame([("A", "c", d, 99), ("B", "c", d, 5)], cols)
+    first = pipelines.append_new_facts(mart, "orders", existing, batch, ["order_id", "customer_id", "order_date"])
+    assert [tuple(r) for r in first.collect()] == [("B", "c", d, 5)]
+    again = pipelines.append_new_facts(mart, "orders", existing, batch, ["order_id", "customer_id", "order_date"])
+    assert again.count() == 0
+    assert sorted(tuple(r) for r in mart.read("orders").collect()) == [("A", "c", d, 10), ("B", "c", d, 5)]
