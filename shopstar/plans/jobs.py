@@ -66,8 +66,9 @@ def ingest_order_exports(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Export rows failing typing or validation, with sorted reasons."""
-    return conform.quarantine(read_table(spark, base_dir, "order_lines"))
+    """Export rows failing typing or validation, with sorted reasons, written as the rejects table."""
+    mart = _mart(spark, "quarantine")
+    return mart.overwrite(conform.quarantine(read_table(spark, base_dir, "order_lines")), "staging_rejects")
 
 
 # --------------------------------------------------------------------------- dimensions
@@ -445,8 +446,13 @@ def daily_sales_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- CSV exchange and warehouse export
 
 def csv_schema_scan(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Records of exported CSV files bound to the dimension's four string columns."""
-    rows, _ = exports.scan_csv_exports(spark, read_table(spark, base_dir, "csv_exports"))
+    """Records of exported CSV files bound to the dimension's four string columns.
+
+    Files with a record of the wrong width are refused whole and reported,
+    with their bad record numbers, in a ``refused_files`` table.
+    """
+    rows, refused = exports.scan_csv_exports(spark, read_table(spark, base_dir, "csv_exports"))
+    _mart(spark, "csv-scan").overwrite(refused, "refused_files")
     return rows
 
 
