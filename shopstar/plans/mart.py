@@ -19,7 +19,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.sources.tables import path_exists
+from shopstar.sources.tables import path_exists, try_read
 
 POINTER = "_published"
 
@@ -60,9 +60,10 @@ class Mart:
     # ------------------------------------------------------------ published facts
 
     def _published(self) -> dict[str, str]:
-        if not self.exists(POINTER):
+        pointer = try_read(self.spark, self.path(POINTER), "json")
+        if pointer is None:
             return {}
-        rows = self.spark.read.json(self.path(POINTER)).collect()  # one row per fact table
+        rows = pointer.collect()  # one row per fact table
         return {r["table_name"]: r["location"] for r in rows}
 
     def publish_together(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:

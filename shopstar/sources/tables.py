@@ -7,6 +7,7 @@ the plan reach the scan (column pruning and pushed filters).
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -24,9 +25,16 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` exists on the filesystem Spark writes to."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
+def try_read(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
+    """Open the table at ``path``, or return None when nothing has been written there."""
+    try:
+        return spark.read.format(fmt).load(path)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+            return None
+        raise
+
+
+def path_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
+    """True when a table of format ``fmt`` has been written at ``path``."""
+    return try_read(spark, path, fmt) is not None
