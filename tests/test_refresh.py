@@ -2,7 +2,7 @@
 
 import os
 
-from shopstar.plans import jobs, pipelines, reference_sql
+from shopstar.plans import jobs, pipelines, sql_statements
 from shopstar.plans.mart import Mart
 from shopstar.session import new_run_dir
 from shopstar.sources.tables import read_table
@@ -14,17 +14,17 @@ def test_refresh_counts_and_rerun(spark, data_root):
     base = os.path.join(data_root, "sf0.01")
     _, dim, _ = replay(base)
     con = duck(base)
-    con.execute(f"CREATE TABLE cal AS {reference_sql.LOAD_DIM_DATE}")
+    con.execute(f"CREATE TABLE cal AS {sql_statements.LOAD_DIM_DATE}")
     con.execute("CREATE TABLE skus (sku_id VARCHAR)")
     con.executemany("INSERT INTO skus VALUES (?)", [(k,) for k in dim])
     line_ok, line_bad = con.execute(f"""
         SELECT count(*) FILTER (WHERE c.date_id IS NOT NULL AND s.sku_id IS NOT NULL),
                count(*) FILTER (WHERE c.date_id IS NULL OR s.sku_id IS NULL)
-        FROM ({reference_sql.SALES_BY_SKU}) f
+        FROM ({sql_statements.SALES_BY_SKU}) f
         LEFT JOIN cal c ON c.date_id = f.order_date LEFT JOIN skus s ON s.sku_id = f.sku_id""").fetchall()[0]
     order_ok, order_bad = con.execute(f"""
         SELECT count(*) FILTER (WHERE c.date_id IS NOT NULL), count(*) FILTER (WHERE c.date_id IS NULL)
-        FROM ({reference_sql.TOTAL_BY_ORDER}) f LEFT JOIN cal c ON c.date_id = f.order_date""").fetchall()[0]
+        FROM ({sql_statements.TOTAL_BY_ORDER}) f LEFT JOIN cal c ON c.date_id = f.order_date""").fetchall()[0]
     want = {("dim_date", 1461, 0), ("dim_sku", len(dim), 0), ("sales_by_sku", line_ok, line_bad),
             ("total_by_order", order_ok, order_bad)}
 
