@@ -154,10 +154,13 @@ def sheet_rows(workbooks: DataFrame, sheet_name: str, columns: dict[str, tuple[s
                 if content is None:
                     continue
                 cells = read_sheet_cells(bytes(content), sheet_name)
-                if not cells:
+                first = [values for row_no, values in cells if row_no == 1]
+                if not first:
                     continue
-                header = {str(v): i for i, v in cells[0][1].items() if v is not None}
-                for row_no, values in cells[1:]:
+                header = {str(v): i for i, v in first[0].items() if v is not None}
+                for row_no, values in cells:
+                    if row_no <= 1:
+                        continue
                     rec = {name_col: name, "row_no": row_no}
                     for col, (head, kind) in columns.items():
                         v = values.get(header[head]) if head in header else None
