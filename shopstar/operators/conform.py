@@ -120,12 +120,26 @@ def latest_copy(typed: DataFrame, key: list[str] | None = None) -> DataFrame:
     )
 
 
-def conformed_lines(rows: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
+# Text columns of the line key.
+TEXT_KEY_COLUMNS = ["order_id", "customer_id", "sku_id"]
+
+
+def conformed_lines(rows: DataFrame, extra: dict[str, Column] | None = None,
+                    collation: str | None = None) -> DataFrame:
     """The conformed line set: latest valid copy of each order line.
 
+    Keys compare exactly by default.  ``collation`` (for example
+    ``"UNICODE_CI_AI"``) makes the text key columns compare under that
+    collation instead, as a database with a case- and accent-insensitive
+    default collation would; dimensions joined to the result then need the
+    same collation on their keys.
     Columns: line key, measures, ``source_file``, ``source_row``.
     """
-    latest = latest_copy(typed_lines(rows, extra))
+    typed = typed_lines(rows, extra)
+    if collation:
+        typed = typed.select(*[F.collate(c, collation).alias(c) if c in TEXT_KEY_COLUMNS else F.col(c)
+                               for c in typed.columns])
+    latest = latest_copy(typed)
     return latest.select(*LINE_COLUMNS, "source_file", "source_row")
 
 

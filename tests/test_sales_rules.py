@@ -101,3 +101,14 @@ def test_overflowing_order_is_not_published(spark):
     result = pipelines.load_total_by_order(mart, l, dates)
     assert not result.published and set(result.violations) == {"smallint_overflow"}
     assert not mart.exists("_published")
+
+
+def test_case_insensitive_keys_on_request(spark):
+    # Made-up lines whose order ids differ only by case.
+    data = [("a1", "c1", dt.datetime(2024, 1, 1), "S1", 10.0, 1, 0, 10.0, 0.0, 10.0),
+            ("A1", "C1", dt.datetime(2024, 1, 1), "s1", 10.0, 1, 1, 10.0, 0.0, 10.0)]
+    df = rows(spark, data)
+    assert conform.conformed_lines(df).count() == 2
+    merged = conform.conformed_lines(df, collation="UNICODE_CI_AI").collect()
+    assert len(merged) == 1 and merged[0].return_q == 1
+    assert facts.total_by_order(conform.conformed_lines(df, collation="UNICODE_CI_AI")).count() == 1
