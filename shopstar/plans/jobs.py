@@ -95,14 +95,17 @@ def load_dim_sku(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def incomplete_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Product sheet rows the dimension load drops because a cell is blank, with the blank columns."""
     return dimensions.incomplete_products(read_table(spark, base_dir, "product_sheet"))
 
 
 def product_sheet_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Complete product sheet rows set aside for breaking a column length, with reasons."""
     return dimensions.overlong_products(read_table(spark, base_dir, "product_sheet"))
 
 
 def duplicate_new_sku_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """New SKU keys repeated within one product file: the condition that makes that file's load add nothing."""
     return _sku_load(spark, base_dir).duplicates
 
 
@@ -116,6 +119,7 @@ def sku_changes_report(spark: SparkSession, base_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- facts
 
 def order_promotion(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each order's inferred discount: gross line sales plus shipping minus the order total."""
     return facts.order_promotion(lines(spark, base_dir))
 
 
@@ -206,6 +210,7 @@ def incremental_total_by_order(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def negative_line_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Line-fact rows driven below zero because every line loses the whole order promotion."""
     return facts.sales_by_sku_with_gross(reused_lines(spark, base_dir)).where(F.col("sales") < 0)
 
 
@@ -244,31 +249,38 @@ def extract_posts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def truncated_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each post's caption is cut short behind a See more button (English or Thai)."""
     return posts.truncated_posts(_pages(spark, base_dir))
 
 
 def post_count_per_page(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Post containers on every captured page, 0 for empty or post-less pages."""
     return posts.post_count_per_page(_pages(spark, base_dir))
 
 
 def distinct_created_text(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The distinct creation labels on each page, the empty label included."""
     return posts.distinct_created_text(_pages(spark, base_dir))
 
 
 def latest_capture_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts of the most recent usable capture of each search url, so repeats count once."""
     return posts.latest_capture_posts(_pages(spark, base_dir))
 
 
 def author_post_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Posts and distinct search pages per author over the latest captures."""
     return posts.author_post_counts(latest_capture_posts(spark, base_dir))
 
 
 def post_search(spark: SparkSession, base_dir: str, keyword: str = SEARCH_KEYWORD,
                 date_from: dt.date = SEARCH_FROM, date_to: dt.date = SEARCH_TO) -> DataFrame:
+    """Posts whose caption mentions the keyword, from pages captured within the date range."""
     return posts.post_search(spark, _pages(spark, base_dir), keyword, date_from, date_to)
 
 
 def keyword_mentions_daily(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per search keyword and capture day: captures, posts, and posts mentioning the keyword."""
     return posts.keyword_mentions_daily(spark, _pages(spark, base_dir))
 
 
@@ -305,14 +317,17 @@ def near_duplicate_captions(spark: SparkSession, base_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- line quality reports
 
 def two_date_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order ids whose lines carry more than one order date."""
     return reports.two_date_orders(lines(spark, base_dir))
 
 
 def duplicate_export_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order lines delivered by more than one valid export row, and whether the copies disagree."""
     return reports.duplicate_export_lines(conform.valid_rows_keyed(read_table(spark, base_dir, "order_lines")))
 
 
 def late_arriving_lines(spark: SparkSession, base_dir: str, max_lag_days: int = 14) -> DataFrame:
+    """Lines first exported more than ``max_lag_days`` after their order date."""
     rows = read_table(spark, base_dir, "order_lines")
     first_seen = conform.valid_rows_keyed(rows).groupBy(*LINE_KEY).agg(
         utc_date(spark, F.min("exported_at")).alias("first_export_date")
@@ -321,6 +336,7 @@ def late_arriving_lines(spark: SparkSession, base_dir: str, max_lag_days: int =
 
 
 def return_updates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines whose returned quantity changed between their first and latest export."""
     return reports.return_updates(conform.typed_lines(read_table(spark, base_dir, "order_lines")))
 
 
@@ -330,10 +346,12 @@ def line_key_violations(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def order_amount_inconsistency(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders whose lines disagree on the order-level amounts."""
     return reports.order_amount_inconsistency(lines(spark, base_dir))
 
 
 def lines_per_order_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How many orders have one line, two lines, and so on."""
     return reports.lines_per_order_histogram(lines(spark, base_dir))
 
 
@@ -343,79 +361,97 @@ def unmatched_skus(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def customer_identity_variants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer handles that differ only by case or outer white space."""
     return reports.customer_identity_variants(lines(spark, base_dir))
 
 
 # --------------------------------------------------------------------------- dashboard measures
 
 def monthly_sales_by_brand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Line-fact lines, units and sales by calendar month and brand (dashboard measure)."""
     return reports.monthly_sales_by_brand(sales_star_view(spark, base_dir))
 
 
 def daily_sales_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders, cancellations, gross sales, order totals and promotion per order day."""
     return reports.daily_sales_summary(_order_facts(spark, base_dir))
 
 
 def weekday_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders, gross sales and order totals per day of the week."""
     return reports.weekday_sales(_order_facts(spark, base_dir))
 
 
 def top_skus_by_sales(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The twenty SKUs with the largest gross sales on paid orders."""
     return reports.top_skus_by_sales(lines(spark, base_dir))
 
 
 def customer_order_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per customer: orders, paid orders, first and last dates, gross sales, spend, returns."""
     return reports.customer_order_summary(_order_facts(spark, base_dir))
 
 
 def return_rate_by_sku(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units sold, units returned and the return rate per SKU."""
     return reports.return_rate_by_sku(lines(spark, base_dir))
 
 
 def promotion_depth_by_month(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Promotion as a share of gross sales on paid orders, per month."""
     return reports.promotion_depth_by_month(_order_facts(spark, base_dir))
 
 
 def monthly_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Active customers per first-purchase month and months since."""
     return reports.monthly_cohort_retention(_order_facts(spark, base_dir))
 
 
 def customer_rfm(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Recency, frequency and monetary value of paid orders per customer as of 2025-07-01."""
     return reports.customer_rfm(_order_facts(spark, base_dir))
 
 
 def sku_rolling_7day_units(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units per SKU on each selling day and over the trailing seven days."""
     return reports.sku_rolling_7day_units(lines(spark, base_dir))
 
 
 def customer_running_spend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each customer's cumulative spend after each order."""
     return reports.customer_running_spend(_order_facts(spark, base_dir))
 
 
 # --------------------------------------------------------------------------- sketches and baskets
 
 def approx_distinct_customers_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate distinct buying customers per month (HyperLogLog, 1% error)."""
     return sketches.approx_distinct_customers_monthly(lines(spark, base_dir))
 
 
 def approx_order_total_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of paid order totals."""
     return sketches.approx_order_total_quantiles(_order_facts(spark, base_dir))
 
 
 def approx_top_skus(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Heavy-hitter SKUs by line count from a bounded-memory Misra-Gries pass."""
     checkpoint_root(spark)
     return sketches.heavy_hitters(lines(spark, base_dir), "sku_id")
 
 
 def basket_pairs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SKU pairs bought together in at least 20 orders."""
     return baskets.basket_pairs(lines(spark, base_dir))
 
 
 def frequent_sku_sets(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every SKU set bought together in at least 0.1% of orders."""
     return baskets.frequent_sku_sets(lines(spark, base_dir))
 
 
 def sku_co_purchase_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    """SKU families: connected components of the frequent co-purchase pairs."""
     edges = baskets.basket_pairs(lines(spark, base_dir))
     return baskets.connected_components(edges).select(
         F.col("node").alias("sku_id"), "component", "size"
@@ -425,6 +461,7 @@ def sku_co_purchase_components(spark: SparkSession, base_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------- models
 
 def customer_segments_kmeans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer segments from k-means on recency, frequency and monetary value."""
     return models.customer_segments(customer_rfm(spark, base_dir))
 
 
@@ -440,6 +477,7 @@ def return_risk_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def daily_sales_forecast(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Daily gross sales with a trend-and-season forecast for the following four weeks."""
     return models.daily_sales_forecast(lines(spark, base_dir))
 
 
@@ -473,10 +511,12 @@ def export_dim_sku_to_warehouse(spark: SparkSession, base_dir: str) -> DataFrame
 
 
 def warehouse_load_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Row and column counts of the warehouse table after the product export."""
     return _exported_dimension(spark, base_dir).audit
 
 
 def export_preview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The five product-dimension rows with the smallest sku_id: a repeatable preview."""
     return exports.preview(load_dim_sku(spark, base_dir), "sku_id")
 
 
