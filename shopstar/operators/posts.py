@@ -8,10 +8,12 @@ per url) run before parsing, so only the pages a report needs are parsed.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.functions.dates import utc_date
+from shopstar.functions.dates import utc_date, utc_instant
 from shopstar.functions.html_posts import extract_posts_column
 from shopstar.functions.text import contains_ignore_case
 
@@ -78,9 +80,14 @@ def author_post_counts(latest_posts: DataFrame) -> DataFrame:
 
 
 def post_search(spark: SparkSession, pages: DataFrame, keyword: str, date_from, date_to) -> DataFrame:
-    """Posts whose caption contains ``keyword`` (any case), from pages captured in the date range."""
-    day = utc_date(spark, "captured_at")
-    in_range = pages.where(day.between(F.lit(date_from), F.lit(date_to)))
+    """Posts whose caption contains ``keyword`` (any case), from pages captured in the date range.
+
+    The UTC date range is written as a range of instants on ``captured_at`` so
+    the filter reaches the Parquet scan and only matching captures are parsed.
+    """
+    start = utc_instant(date_from)
+    end = utc_instant(date_to + dt.timedelta(days=1))
+    in_range = pages.where((F.col("captured_at") >= start) & (F.col("captured_at") < end))
     posts = extract_posts(in_range)
     return posts.where(contains_ignore_case(F.col("caption"), F.lit(keyword)))
 
