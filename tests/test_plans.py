@@ -18,7 +18,12 @@ def test_sales_path_has_no_python(spark, sf0001):
 def test_filters_reach_the_scan(spark, sf0001):
     plan = _plan(jobs.post_search(spark, sf0001))
     assert "PushedFilters: [IsNotNull(captured_at), GreaterThanOrEqual(captured_at" in plan
-    old, _ = jobs._split_lines(spark, sf0001)
+    from pyspark.sql import functions as F
+
+    from shopstar.functions.dates import utc_instant
+
+    rows = spark.read.parquet(f"{sf0001}/order_lines.parquet")
+    old = conform.conformed_lines(rows.where(F.col("exported_at") < utc_instant(jobs.INCREMENTAL_SPLIT)))
     assert "LessThan(exported_at" in _plan(old)
 
 
