@@ -1,9 +1,9 @@
 """Lenient extraction of posts from captured HTML pages.
 
-A post is an element whose tag and ``class`` attribute equal a container
-selector exactly (same class names in the same order; an extra class means
-not a post); a selector of a single class name matches any element whose
-class list holds that name.  Inside a post, each field is the text of the **first**
+A post is an element whose tag and ``class`` names equal a container
+selector (same class names in the same order, spacing aside; an extra class
+means not a post); a selector of a single class name matches any element
+whose class list holds that name.  Inside a post, each field is the text of the **first**
 descendant matching the field's selector, or ``''`` when there is none.
 Text is every descendant text node joined in document order, with no
 separator or trimming and character references decoded.  Script and style
@@ -55,12 +55,15 @@ POSTS_TYPE = "array<struct<caption:string,author:string,created_text:string,trun
 
 
 def class_matches(attr: str | None, selector: str) -> bool:
-    """Selector rule: a multi-name selector equals the whole attribute; one name is any class."""
+    """Selector rule: several names must be the element's class names in the same order;
+    a single name matches any element whose class list holds it."""
     if attr is None:
         return False
-    if " " in selector:
-        return attr == selector
-    return selector in attr.split()
+    wanted = selector.split()
+    names = attr.split()
+    if len(wanted) > 1:
+        return names == wanted
+    return wanted[0] in names
 
 
 class _Element:

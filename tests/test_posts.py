@@ -154,3 +154,11 @@ def test_keyword_mentions_and_truncation(spark, sf001, pages):
     flags = {(r.page_id, r.post_idx): r.truncated for r in jobs.truncated_posts(spark, sf001).collect()}
     assert flags == {(pid, i): p["truncated"] for pid, _, _, _, h in pages for i, p in enumerate(parse_posts(h))}
     assert post_ops.POST_COLUMNS[0] == "page_id"
+
+
+def test_class_names_compare_as_a_sequence():
+    from shopstar.functions.html_posts import class_matches
+
+    assert class_matches("a  b", "a b") and class_matches(" a b ", "a b")
+    assert not class_matches("b a", "a b") and not class_matches("a b c", "a b")
+    assert class_matches("who big", "who") and not class_matches("whom", "who")
