@@ -52,3 +52,23 @@ def test_star_view_attributes(spark, data_root):
             assert r.date_year == r.order_date.year and r.date_month == r.order_date.month
         else:
             assert r.date_year is None
+
+
+def test_monthly_sales_by_brand_from_star_rows(spark, data_root):
+    base = os.path.join(data_root, "sf0.01")
+    want = {}
+    for r in jobs.sales_star_view(spark, base).collect():
+        key = (r.order_date.replace(day=1), r.sku_brand)
+        n, u, s = want.get(key, (0, 0, 0))
+        want[key] = (n + 1, u + r.quantity, s + r.sales)
+    got = {(r.month, r.sku_brand): (r.lines, r.units, r.sales)
+           for r in jobs.monthly_sales_by_brand(spark, base).collect()}
+    assert got == want
+
+
+def test_csv_round_trip_of_given_dimension(spark, data_root):
+    for scale in ("sf0.01", "odd"):
+        base = os.path.join(data_root, scale)
+        src = {tuple(None if v == "" else v for v in r)
+               for r in spark.read.parquet(f"{base}/sku_dimension.parquet").collect()}
+        assert {tuple(r) for r in jobs.csv_round_trip(spark, base).collect()} == src
