@@ -8,6 +8,7 @@ brought back.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from shopstar.operators import conform, dimensions, facts, integrity
 from shopstar.operators.conform import LINE_KEY, ORDER_KEY
 from shopstar.plans.mart import Mart, count_rows
+from shopstar.sources.tables import try_read
 
 
 class CheckFailed(RuntimeError):
@@ -53,18 +55,45 @@ def load_dim_date(spark: SparkSession, mart: Mart, existing: DataFrame, year: in
     return mart.read("dim_date")
 
 
+SKU_LOG = "dim_sku_loads"
+
+
+def visible_dim_sku(mart: Mart) -> DataFrame:
+    """The product dimension as published: first-load rows and rows of logged loads."""
+    table = mart.spark.read.parquet(mart.path("dim_sku"))
+    log = try_read(mart.spark, mart.path(SKU_LOG))
+    first = table.where(F.col("load_id").isNull())
+    if log is None:
+        return first.select(*dimensions.SKU_COLUMNS)
+    logged = table.join(log.select("load_id").distinct(), "load_id", "left_semi")
+    return first.unionByName(logged).select(*dimensions.SKU_COLUMNS)
+
+
 def load_dim_sku(mart: Mart, sheet: DataFrame, existing: DataFrame) -> tuple[DataFrame, dimensions.SkuLoad]:
-    """Create ``dim_sku`` if absent, quarantine overlong rows, append unseen SKUs run by run."""
-    table = mart.create_if_absent("dim_sku", existing.select(*dimensions.SKU_COLUMNS))
+    """Create ``dim_sku`` if absent, quarantine overlong rows, append unseen SKUs run by run.
+
+    Product files already applied by an earlier load are skipped, so a rerun
+    adds nothing.  Appended rows carry their load's id and become visible once
+    the load is logged; rows of a load stopped before its log entry stay
+    hidden and are redone by the rerun.
+    """
+    seed = existing.select(*dimensions.SKU_COLUMNS).withColumn("load_id", F.lit(None).cast("string"))
+    mart.create_if_absent("dim_sku", seed)
+    current = visible_dim_sku(mart)
+    log = try_read(mart.spark, mart.path(SKU_LOG))
+    pending = sheet if log is None else sheet.join(log.select("file_name"), "file_name", "left_anti")
     mart.overwrite(dimensions.overlong_products(sheet), "dim_sku_rejects")
-    load = dimensions.SkuLoad(sheet, table)
+    load = dimensions.SkuLoad(pending, current)
     new_rows = load.new_rows.checkpoint()
-    bad = integrity.primary_key_violations(table.unionByName(new_rows), ["sku_id"])
+    bad = integrity.primary_key_violations(current.unionByName(new_rows), ["sku_id"])
     if bad.limit(1).count() > 0:
         raise CheckFailed("dim_sku: primary key would break; nothing appended")
+    load_id = uuid.uuid4().hex
     if count_rows(new_rows) > 0:
-        mart.append(new_rows, "dim_sku")
-    return mart.read("dim_sku"), load
+        mart.append(new_rows.withColumn("load_id", F.lit(load_id)), "dim_sku")
+    applied = pending.select("file_name").distinct().withColumn("load_id", F.lit(load_id))
+    applied.write.mode("append").parquet(mart.path(SKU_LOG))
+    return visible_dim_sku(mart), load
 
 
 # --------------------------------------------------------------------------- facts
@@ -164,7 +193,7 @@ def refresh(
 
     summary = [
         ("dim_date", count_rows(mart.read("dim_date")), 0),
-        ("dim_sku", count_rows(mart.read("dim_sku")), 0),
+        ("dim_sku", count_rows(visible_dim_sku(mart)), 0),
         ("sales_by_sku", count_rows(written["sales_by_sku"]), count_rows(line_rej)),
         ("total_by_order", count_rows(written["total_by_order"]), count_rows(order_rej)),
     ]

@@ -77,3 +77,26 @@ def test_incremental_fact_append_is_rerun_safe(spark):
     again = pipelines.append_new_facts(mart, "orders", existing, batch, ["order_id", "customer_id", "order_date"])
     assert again.count() == 0
     assert sorted(tuple(r) for r in mart.read("orders").collect()) == [("A", "c", d, 10), ("B", "c", d, 5)]
+
+
+def test_dim_sku_stop_before_log_is_redone(spark):
+    mart = Mart(spark, new_run_dir(spark, "dim-sku-stop"))
+    existing = spark.createDataFrame([("S1", "One", "BrandA", "1")], "sku_id string, sku_name string, "
+                                     "sku_brand string, item_id string")
+    t = [dt.datetime(2024, 1, 1), dt.datetime(2024, 2, 1)]
+    # Made-up files: the first repeats a new key (fails), the second adds that key.
+    sheet = spark.createDataFrame([
+        ("p1.xlsx", t[0], 2, "S2", "Two", "B", "2", "c", 1.0),
+        ("p1.xlsx", t[0], 3, "S2", "Two bis", "B", "2", "c", 1.0),
+        ("p1.xlsx", t[0], 4, "S3", "Three", "B", "3", "c", 1.0),
+        ("p2.xlsx", t[1], 2, "S2", "Two", "B", "2", "c", 1.0),
+    ], SHEET)
+    first, _ = pipelines.load_dim_sku(mart, sheet, existing)
+    want = sorted(tuple(r) for r in first.collect())
+    assert [r[0] for r in want] == ["S1", "S2"]
+    # A stray append from a stopped load, never logged, stays invisible.
+    spark.createDataFrame([("S9", "Nine", "B", "9", "stopped-load")],
+                          "sku_id string, sku_name string, sku_brand string, item_id string, load_id string"
+                          ).write.mode("append").parquet(mart.path("dim_sku"))
+    again, _ = pipelines.load_dim_sku(mart, sheet, existing)
+    assert sorted(tuple(r) for r in again.collect()) == want

@@ -72,3 +72,25 @@ def test_csv_round_trip_of_given_dimension(spark, data_root):
         src = {tuple(None if v == "" else v for v in r)
                for r in spark.read.parquet(f"{base}/sku_dimension.parquet").collect()}
         assert {tuple(r) for r in jobs.csv_round_trip(spark, base).collect()} == src
+
+
+def test_refresh_after_a_stop_midway(spark, data_root):
+    base = os.path.join(data_root, "sf0.001")
+    inputs = [read_table(spark, base, t) for t in ("order_lines", "product_sheet", "sku_dimension",
+                                                    "date_dimension")]
+    clean = Mart(spark, new_run_dir(spark, "refresh-clean"))
+    want = {tuple(r) for r in pipelines.refresh(spark, clean, *inputs, 2025).collect()}
+
+    stopped = Mart(spark, new_run_dir(spark, "refresh-stopped"))
+    # The first attempt stops after the dimensions and one unpublished fact write.
+    pipelines.load_dim_date(spark, stopped, inputs[3], 2025)
+    pipelines.load_dim_sku(stopped, inputs[1], inputs[2])
+    lines, _ = pipelines.stage_order_lines(stopped, inputs[0])
+    from shopstar.operators import facts
+    facts.sales_by_sku(lines).write.parquet(stopped.path("sales_by_sku/version=stopped"))
+    got = {tuple(r) for r in pipelines.refresh(spark, stopped, *inputs, 2025).collect()}
+    assert got == want
+    for name in ("dim_date", "sales_by_sku", "total_by_order"):
+        assert sorted(map(tuple, stopped.read(name).collect())) == sorted(map(tuple, clean.read(name).collect()))
+    assert sorted(map(tuple, pipelines.visible_dim_sku(stopped).collect())) == \
+        sorted(map(tuple, pipelines.visible_dim_sku(clean).collect()))
