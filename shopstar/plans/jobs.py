@@ -138,7 +138,7 @@ def load_sales_by_sku(spark: SparkSession, base_dir: str, deduct: str = "order")
 def load_total_by_order(spark: SparkSession, base_dir: str) -> DataFrame:
     """The order fact; published only when its key checks pass against the date dimension."""
     result = pipelines.load_total_by_order(
-        _mart(spark, "total-by-order"), lines(spark, base_dir), read_table(spark, base_dir, "date_dimension")
+        _mart(spark, "total-by-order"), reused_lines(spark, base_dir), read_table(spark, base_dir, "date_dimension")
     )
     return result.table
 
