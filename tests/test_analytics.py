@@ -98,3 +98,18 @@ def test_return_risk_auc(spark, sf001):
     wins = sum((p > q) + 0.5 * (p == q) for p in pos for q in neg)
     assert all(0.0 <= v <= 1.0 for v in scores.values())
     assert wins / (len(pos) * len(neg)) >= 0.65
+
+
+def test_forecast_and_segments_shapes(spark, sf001):
+    import datetime as dt
+
+    fc = jobs.daily_sales_forecast(spark, sf001).collect()
+    future = [r for r in fc if r.gross_sales is None]
+    last = max(r.order_date for r in fc if r.gross_sales is not None)
+    assert len(future) == 28 and min(r.order_date for r in future) == last + dt.timedelta(days=1)
+    assert all(r.forecast >= 0 for r in fc)
+    assert len(fc) == 365 + 28
+    rfm = {r.customer_id for r in jobs.customer_rfm(spark, sf001).collect()}
+    seg = jobs.customer_segments_kmeans(spark, sf001).collect()
+    assert {r.customer_id for r in seg} == rfm and len(seg) == len(rfm)
+    assert {r.segment for r in seg} <= {0, 1, 2, 3}
