@@ -7,13 +7,15 @@ A mart is a folder of Parquet tables:
   is harmless;
 * staging and reject tables are overwritten by each run;
 * facts are written to a fresh version folder and then published together by
-  rewriting one small pointer table (``_published``: table name -> folder).
+  adding one small pointer version (``_published/v=<time>``: table name ->
+  folder); readers use the newest pointer version.
   Readers resolve facts through the pointer, so a run that stops between the
   two fact writes leaves the previous pair visible and is simply rerun.
 """
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -63,7 +65,8 @@ class Mart:
         pointer = try_read(self.spark, self.path(POINTER), "json")
         if pointer is None:
             return {}
-        rows = pointer.collect()  # one row per fact table
+        latest = pointer.agg(F.max("v")).first()[0]
+        rows = pointer.where(F.col("v") == latest).collect()  # one row per fact table
         return {r["table_name"]: r["location"] for r in rows}
 
     def publish_together(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -77,7 +80,10 @@ class Mart:
         current = self._published()
         current.update(locations)
         pointer = self.spark.createDataFrame(sorted(current.items()), "table_name string, location string")
-        pointer.coalesce(1).write.mode("overwrite").json(self.path(POINTER))
+        # Each pointer version is a new folder; readers take the newest complete one,
+        # so there is never a moment without a valid pointer.
+        stamp = f"{time.time_ns():020d}-{version}"
+        pointer.coalesce(1).write.mode("errorifexists").json(self.path(f"{POINTER}/v={stamp}"))
         return {name: self.spark.read.parquet(loc) for name, loc in locations.items()}
 
 
