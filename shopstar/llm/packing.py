@@ -23,7 +23,7 @@ from shopstar.llm.tokens import encoder, tokenizer_file
 ship_with_udfs(__name__)
 
 #: Documents encoded at a time.
-STEP = 200
+STEP = 600
 RUN = "run_length long, first_rank long, last_rank long, per_sequence long, first_sequence long, first_offset long"
 
 

@@ -31,21 +31,27 @@ ship_with_udfs(__name__)
 
 BLOCK = 8192
 MAGIC = int.from_bytes(b"TOKBITS1", "little")
-STEP = 200
+STEP = 600
 #: Stands for a missing document id in the file.
 NO_ID = -(2**63)
 
 
 def pack_ids(ids: np.ndarray, bits: int) -> bytes:
     """``ids`` at ``bits`` bits each, padded to a whole byte."""
+    if bits % 8 == 0:  # whole bytes can be taken as they are
+        return ids.astype("<u4").view(np.uint8).reshape(-1, 4)[:, : bits // 8].tobytes()
     spread = np.unpackbits(ids.astype("<u4").view(np.uint8).reshape(-1, 4), axis=1, count=bits, bitorder="little")
     return np.packbits(spread.reshape(-1), bitorder="little").tobytes()
 
 
 def unpack_ids(data: bytes, bits: int, count: int) -> np.ndarray:
-    spread = np.unpackbits(np.frombuffer(data, np.uint8), count=count * bits, bitorder="little").reshape(count, bits)
+    packed = np.frombuffer(data, np.uint8)
+    if bits % 8 == 0:
+        narrow = packed.reshape(count, bits // 8)
+    else:
+        spread = np.unpackbits(packed, count=count * bits, bitorder="little").reshape(count, bits)
+        narrow = np.packbits(spread, axis=1, bitorder="little")
     out = np.zeros((count, 4), np.uint8)
-    narrow = np.packbits(spread, axis=1, bitorder="little")
     out[:, : narrow.shape[1]] = narrow
     return out.reshape(-1).view("<u4")
 

@@ -7,6 +7,7 @@ repeat a great deal; each Python worker remembers those it has encoded.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 import sys
@@ -51,22 +52,27 @@ class Encoder:
         if len(self.known) + len(stretches) > REMEMBERED:
             self.known.clear()
         fresh = stretches - self.known.keys()
-        edged = {s for s in fresh if s != s.strip() or not s}  # would run together with their neighbours
-        self.known.update((s, self._whole(self.lead + s)) for s in edged)
-        new = iter(fresh - edged)
-        while some := list(islice(new, 250)):
+        if self.lead:
+            edged = {s for s in fresh if s != s.strip() or not s}  # would run together with their neighbours
+            self.known.update((s, self._whole(self.lead + s)) for s in edged)
+            fresh -= edged
+        new = iter(fresh)
+        while some := list(islice(new, 60)):
             done = self.tokenizer.encode(self.lead + " ".join(some), add_special_tokens=False)
-            ends = np.cumsum([len(s) + 1 for s in some]) + len(self.lead) - 1
-            at = np.fromiter((b for _, b in done.offsets), np.int64, len(done))
-            cuts = np.concatenate(([0], np.searchsorted(at, ends, side="right")))
-            ids = np.array(done.ids, "<u4")
-            self.known.update((s, ids[a:b].tobytes()) for s, a, b in zip(some, cuts[:-1], cuts[1:]))
+            ends = np.cumsum(np.fromiter(map(len, some), np.int64, len(some)) + 1) + len(self.lead) - 1
+            at = np.array(done.offsets, np.int64).reshape(-1, 2)[:, 1]
+            cuts = [0, *(4 * np.searchsorted(at, ends, side="right")).tolist()]
+            ids = np.array(done.ids, "<u4").tobytes()
+            self.known.update(zip(some, [ids[a:b] for a, b in zip(cuts, cuts[1:])]))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         split = [(t or "").split(" ") for t in texts]
         needed = set().union(*(s[bool(self.lead) :] for s in split))
-        if not needed <= self.known.keys():
+        gc.disable()  # the short-lived offsets of new stretches would set off full collections
+        try:
             self._learn(needed)
+        finally:
+            gc.enable()
         out = []
         for text, parts in zip(texts, split):
             if not text:
