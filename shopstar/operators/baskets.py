@@ -1,10 +1,9 @@
 """Market-basket analysis of orders.
 
-An order's basket is the set of its distinct SKUs.  Frequent SKU sets and
-frequent pairs are mined with Spark's parallel FP-growth
-(``pyspark.ml.fpm.FPGrowth``), which grows conditional FP-trees per item
-group instead of enumerating the pairs inside each basket, so one very
-large order does not explode quadratically.
+An order's basket is the set of its distinct SKUs.  Frequent SKU sets are mined
+with Spark's parallel FP-growth (``pyspark.ml.fpm.FPGrowth``).  Pairs are counted
+by joining each order's SKUs with themselves, after dropping SKUs that are in too
+few orders to be part of a frequent pair.
 
 SKU families are the connected components of the frequent-pair graph,
 found by iterative minimum-label propagation with pointer jumping: each
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstar.operators.conform import ORDER_KEY
-from shopstar.session import checkpoint_root
+from shopstar.session import checkpoint_root, new_run_dir
 
 MIN_PAIR_ORDERS = 20
 MIN_SET_SHARE = 0.001
@@ -58,20 +57,24 @@ def frequent_sku_sets(lines: DataFrame, min_share: float = MIN_SET_SHARE) -> Dat
 
 def basket_pairs(lines: DataFrame, min_orders: int = MIN_PAIR_ORDERS) -> DataFrame:
     """Unordered SKU pairs bought together in at least ``min_orders`` orders."""
-    checkpoint_root(lines.sparkSession)
-    sets = _frequent_sets(lines, min_orders)
-    pairs = sets.where((F.size("items") == 2) & (F.col("freq") >= min_orders)).select(
-        F.array_sort("items").alias("items"), "freq"
-    )
-    return pairs.select(
-        F.col("items")[0].alias("sku_a"), F.col("items")[1].alias("sku_b"), F.col("freq").alias("orders")
-    )
+    bought = lines.select(*ORDER_KEY, "sku_id").distinct()
+    common = bought.groupBy("sku_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_orders)
+    bought = bought.join(common, "sku_id", "left_semi")
+    a = bought.withColumnRenamed("sku_id", "sku_a")
+    pairs = a.join(bought.withColumnRenamed("sku_id", "sku_b"), ORDER_KEY).where(F.col("sku_a") < F.col("sku_b"))
+    counted = pairs.groupBy("sku_a", "sku_b").agg(F.count(F.lit(1)).alias("orders"))
+    return counted.where(F.col("orders") >= min_orders)
 
 
 def connected_components(edges: DataFrame, src: str = "sku_a", dst: str = "sku_b") -> DataFrame:
     """``node, component, size``: component is the smallest node reachable from ``node``."""
     spark = edges.sparkSession
     checkpoint_root(spark)
+    # Read back from a table, so that conditions on the edges' columns end here; the planner
+    # would otherwise carry them into the rounds, where those columns are gone.
+    path = new_run_dir(spark, "edges")
+    edges.select(src, dst).write.parquet(path)
+    edges = spark.read.parquet(path)
     both = edges.select(F.col(src).alias("a"), F.col(dst).alias("b")).unionByName(
         edges.select(F.col(dst).alias("a"), F.col(src).alias("b"))
     ).distinct().checkpoint()

@@ -32,6 +32,8 @@ MAX_LENGTHS = {"order_id": 20, "customer": 255, "sku_id": 20}
 # Columns stored as SMALLINT.
 SMALLINT_COLUMNS = ["quantity", "returned_quantity"]
 SMALLINT_MIN, SMALLINT_MAX = -32768, 32767
+# Columns rounded and stored as INT.
+INT_COLUMNS = ["sales", "net_sales", "shipping_fee", "total"]
 
 LINE_KEY = ["order_id", "customer_id", "order_date", "sku_id"]
 ORDER_KEY = ["order_id", "customer_id", "order_date"]
@@ -39,6 +41,11 @@ MEASURES = ["sales", "quantity", "return_q", "net_sales", "shipping_fee", "total
 LINE_COLUMNS = LINE_KEY + MEASURES
 
 
+def _fits_int(amount: str) -> Column:
+    """The rounded amount fits the INT columns of the mart."""
+    return F.col(amount).between(-(2.0**31), 2.0**31 - 1)
+
+
 def failed_checks(extra: dict[str, Column] | None = None) -> Column:
     """Sorted array of the checks a raw export row fails (empty when valid)."""
     checks: list[Column] = []
@@ -50,6 +57,8 @@ def failed_checks(extra: dict[str, Column] | None = None) -> Column:
         checks.append(
             F.when(~F.col(c).between(SMALLINT_MIN, SMALLINT_MAX), F.lit(f"out_of_range:{c}"))
         )
+    for c in INT_COLUMNS:
+        checks.append(F.when(~_fits_int(c), F.lit(f"out_of_range:{c}")))
     for name, bad in (extra or {}).items():
         checks.append(F.when(bad, F.lit(name)))
     return F.array_sort(F.filter(F.array(*checks), lambda x: x.isNotNull()))
@@ -60,6 +69,7 @@ def is_valid(extra: dict[str, Column] | None = None) -> Column:
     conds = [F.col(c).isNotNull() for c in REQUIRED_COLUMNS]
     conds += [F.char_length(c) <= n for c, n in MAX_LENGTHS.items()]
     conds += [F.col(c).between(SMALLINT_MIN, SMALLINT_MAX) for c in SMALLINT_COLUMNS]
+    conds += [_fits_int(c) for c in INT_COLUMNS]
     conds += [~bad for bad in (extra or {}).values()]
     out = conds[0]
     for c in conds[1:]:

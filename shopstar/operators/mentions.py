@@ -1,96 +1,38 @@
 """Which product brands a post's caption mentions (substring, any case).
 
-Two exact strategies, chosen by the measured size of the brand list:
-
-* **automaton** -- when there are at most ``MAX_BROADCAST_BRANDS`` distinct
-  brands, the list is broadcast once and each task matches every caption in
-  one pass with an Aho-Corasick automaton (pandas UDF over Arrow batches);
-* **substring join** -- beyond that, each caption is expanded into its
-  substrings of the lengths brands actually have, and those are equi-joined
-  with the brand list; no broadcast and no cross join.
-
-Both lower-case text and brands before matching, and count a post at most
-once per brand.
+Every caption is joined to the brands that start with one of its short character
+runs, and the whole brand is then looked for in the caption.  The brand list is
+never collected, so one plan serves any number of brands.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-
-from shopstar.functions.shipping import ship_with_udfs
-
-# Largest brand list shipped to every task; above it the substring join is used.
-MAX_BROADCAST_BRANDS = 200_000
-
 
-def _automaton_hits(posts: DataFrame, brands: DataFrame) -> DataFrame:
-    spark = posts.sparkSession
-    names = [r["brand"] for r in brands.select("brand").collect()]  # bounded by MAX_BROADCAST_BRANDS
-    shared = spark.sparkContext.broadcast(names)
+# Characters of a brand that candidates share; shorter brands are matched whole.
+HEAD = 3
 
-    @pandas_udf("array<string>")
-    def matched(captions: pd.Series) -> pd.Series:
-        import ahocorasick
 
-        by_key: dict[str, list[str]] = {}
-        for b in shared.value:
-            if b:
-                by_key.setdefault(b.lower(), []).append(b)
-        auto = ahocorasick.Automaton()
-        for key, originals in by_key.items():
-            auto.add_word(key, originals)
-        if not by_key:
-            return captions.map(lambda _: [])
-        auto.make_automaton()
-
-        def find(text):
-            if not text:
-                return []
-            found = set()
-            for _, originals in auto.iter(text.lower()):
-                found.update(originals)
-            return sorted(found)
-
-        return captions.map(find)
-
-    return posts.select("post_key", F.explode(matched("caption")).alias("brand"))
-
-
-def _substring_hits(posts: DataFrame, brands: DataFrame) -> DataFrame:
-    keyed = brands.select("brand", F.lower("brand").alias("needle")).where(F.length("needle") > 0)
-    lengths = [r["n"] for r in keyed.select(F.length("needle").alias("n")).distinct().collect()]
-    text = F.lower(F.col("caption"))
-
-    def windows(n: int):
-        # Every substring of length n (none when the text is shorter).
-        starts = F.sequence(F.lit(1), F.greatest(F.length(text) - n + 1, F.lit(1)))
-        return F.when(F.length(text) >= n, F.transform(starts, lambda i: F.substring(text, i, n)))
-
-    subs = posts.select(
-        "post_key",
-        F.explode(F.flatten(F.array(*[F.coalesce(windows(n), F.array().cast("array<string>"))
-                                      for n in lengths]))).alias("needle"),
-    ).distinct()
-    return subs.join(keyed, "needle").select("post_key", "brand").distinct()
+def _runs(text: Column) -> Column:
+    """The distinct runs of 1 to ``HEAD`` characters of ``text``."""
+    starts = F.sequence(F.lit(1), F.greatest(F.length(text), F.lit(1)))
+    runs = F.transform(starts, lambda i: F.array(*(F.substring(text, i, n) for n in range(1, HEAD + 1))))
+    return F.array_distinct(F.flatten(runs))
 
 
 def brand_mentions(posts: DataFrame, brands: DataFrame) -> DataFrame:
-    """``brand, posts``: posts whose caption contains each brand; unmentioned brands get 0."""
+    """``brand, posts``: posts whose caption contains each brand; unmentioned brands get 0.
+
+    Text and brands are lower-cased, and a post counts at most once per brand.
+    """
     brands = brands.select("brand").where(F.col("brand").isNotNull()).distinct()
-    keyed_posts = posts.select(F.struct(*[F.col(c) for c in posts.columns if c != "caption"]).alias("post_key"),
-                               "caption")
-    n_brands = brands.count()
-    if n_brands <= MAX_BROADCAST_BRANDS:
-        hits = _automaton_hits(keyed_posts, brands)
-    else:
-        hits = _substring_hits(keyed_posts, brands)
-    counts = hits.groupBy("brand").agg(F.count(F.lit(1)).alias("posts"))
+    keyed = brands.select("brand", F.lower("brand").alias("needle")).where(F.length("needle") > 0)
+    keyed = keyed.withColumn("head", F.substring("needle", 1, HEAD))
+    captions = posts.select(F.lower("caption").alias("caption")).where(F.length("caption") > 0)
+    captions = captions.groupBy("caption").agg(F.count(F.lit(1)).alias("n"))  # reposts are searched once
+    near = captions.select("caption", "n", F.explode(_runs(F.col("caption"))).alias("head")).join(keyed, "head")
+    counts = near.where(F.contains("caption", "needle")).groupBy("brand").agg(F.sum("n").alias("posts"))
     return brands.join(counts, "brand", "left").select(
         "brand", F.coalesce("posts", F.lit(0)).cast("long").alias("posts")
     )
-
-
-ship_with_udfs(__name__)

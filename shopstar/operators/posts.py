@@ -111,5 +111,5 @@ def keyword_mentions_daily(spark: SparkSession, pages: DataFrame) -> DataFrame:
 
 
 def caption_words(caption: Column) -> Column:
-    """Lower-cased words of a caption, split on white space."""
-    return F.filter(F.split(F.lower(caption), r"\s+"), lambda w: F.length(w) > 0)
+    """Lower-cased words of a caption, split on white space, non-breaking spaces included."""
+    return F.filter(F.split(F.lower(caption), r"(?U)\s+"), lambda w: F.length(w) > 0)

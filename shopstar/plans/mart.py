@@ -2,8 +2,8 @@
 
 A mart is a folder of Parquet tables:
 
-* dimensions (``dim_date``, ``dim_sku``) are created once and then only
-  appended to; an append of already-present keys adds nothing, so a rerun
+* dimensions (``dim_date``, ``dim_sku``) are created once, published like the
+  facts, and then only appended to; an append of already-present keys adds nothing, so a rerun
   is harmless;
 * staging and reject tables are overwritten by each run;
 * facts are written to a fresh version folder and then published together by
@@ -35,7 +35,7 @@ class Mart:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
-        return path_exists(self.spark, self.path(name))
+        return name in self._published() or path_exists(self.spark, self.path(name))
 
     # ------------------------------------------------------------ plain tables
 
@@ -50,14 +50,18 @@ class Mart:
         return self.spark.read.parquet(self.path(name))
 
     def create_if_absent(self, name: str, initial: DataFrame) -> DataFrame:
-        """Create table ``name`` from ``initial`` on first use; keep it otherwise."""
-        if not self.exists(name):
-            initial.write.mode("errorifexists").parquet(self.path(name))
-        return self.spark.read.parquet(self.path(name))
+        """Create table ``name`` from ``initial`` on first use; keep it otherwise.
+
+        The table is written to a folder of its own and exists only once the pointer
+        names it, so what a stopped run leaves behind is never taken for the table.
+        """
+        if name not in self._published():
+            return self.publish_together({name: initial})[name]
+        return self.read(name)
 
     def append(self, df: DataFrame, name: str) -> DataFrame:
-        df.write.mode("append").parquet(self.path(name))
-        return self.spark.read.parquet(self.path(name))
+        df.write.mode("append").parquet(self._published().get(name, self.path(name)))
+        return self.read(name)
 
     # ------------------------------------------------------------ published facts
 

@@ -60,7 +60,7 @@ SKU_LOG = "dim_sku_loads"
 
 def visible_dim_sku(mart: Mart) -> DataFrame:
     """The product dimension as published: first-load rows and rows of logged loads."""
-    table = mart.spark.read.parquet(mart.path("dim_sku"))
+    table = mart.read("dim_sku")
     log = try_read(mart.spark, mart.path(SKU_LOG))
     first = table.where(F.col("load_id").isNull())
     if log is None:

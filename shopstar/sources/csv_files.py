@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import csv
 import io
+import re
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -79,9 +80,12 @@ def parse_csv_text(text: str | None, width: int) -> dict:
     """
     if text is None:
         return {"records": None, "bad": [0]}
-    reader = csv.reader(io.StringIO(text, newline=""), delimiter=",", quotechar='"', doublequote=True,
-                        skipinitialspace=False, strict=False)
-    rows = list(reader)
+    csv.field_size_limit(2**31 - 1)
+    # Only LF and CRLF end a record: a lone CR is text, which the reader would take for an end.
+    mark = next(c for c in map(chr, range(0xE000, 0xF900)) if c not in text)
+    reader = csv.reader(io.StringIO(re.sub(r"\r(?!\n)", mark, text), newline=""), delimiter=",", quotechar='"',
+                        doublequote=True, skipinitialspace=False, strict=False)
+    rows = [[v.replace(mark, "\r") for v in r] for r in reader]
     data = rows[1:]
     bad = [i for i, r in enumerate(data, start=1) if len(r) != width]
     if bad:

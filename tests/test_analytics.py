@@ -108,7 +108,9 @@ def test_forecast_and_segments_shapes(spark, sf001):
     last = max(r.order_date for r in fc if r.gross_sales is not None)
     assert len(future) == 28 and min(r.order_date for r in future) == last + dt.timedelta(days=1)
     assert all(r.forecast >= 0 for r in fc)
-    assert len(fc) == 365 + 28
+    known = [r.order_date for r in jobs.lines(spark, sf001).select("order_date").distinct().collect()]
+    first = min(d for d in known if d.year >= 1900)
+    assert min(r.order_date for r in fc) == first and len(fc) == (last - first).days + 1 + 28
     rfm = {r.customer_id for r in jobs.customer_rfm(spark, sf001).collect()}
     seg = jobs.customer_segments_kmeans(spark, sf001).collect()
     assert {r.customer_id for r in seg} == rfm and len(seg) == len(rfm)

@@ -95,8 +95,8 @@ def test_dim_sku_stop_before_log_is_redone(spark):
     want = sorted(tuple(r) for r in first.collect())
     assert [r[0] for r in want] == ["S1", "S2"]
     # A stray append from a stopped load, never logged, stays invisible.
-    spark.createDataFrame([("S9", "Nine", "B", "9", "stopped-load")],
-                          "sku_id string, sku_name string, sku_brand string, item_id string, load_id string"
-                          ).write.mode("append").parquet(mart.path("dim_sku"))
+    stray = spark.createDataFrame([("S9", "Nine", "B", "9", "stopped-load")],
+                                  "sku_id string, sku_name string, sku_brand string, item_id string, load_id string")
+    mart.append(stray, "dim_sku")
     again, _ = pipelines.load_dim_sku(mart, sheet, existing)
     assert sorted(tuple(r) for r in again.collect()) == want

@@ -89,7 +89,7 @@ def test_latest_capture_and_search(spark, sf001, pages):
     assert got_hits == want_hits
 
 
-def test_brand_mentions_both_strategies(spark, sf001, monkeypatch):
+def test_brand_mentions(spark, sf001):
     from shopstar.operators import mentions
 
     latest = jobs.latest_capture_posts(spark, sf001)
@@ -99,9 +99,6 @@ def test_brand_mentions_both_strategies(spark, sf001, monkeypatch):
     want = {b: sum(1 for c in captions if b.lower() in c.lower()) for b in names}
     got = dict(tuple(r) for r in mentions.brand_mentions(latest, brands).collect())
     assert got == want
-    monkeypatch.setattr(mentions, "MAX_BROADCAST_BRANDS", 0)
-    got_join = dict(tuple(r) for r in mentions.brand_mentions(latest, brands).collect())
-    assert got_join == want
 
 
 def test_near_duplicates_against_all_pairs(spark, sf001):
