@@ -42,15 +42,22 @@ _TOKEN = re.compile(r"[^\W\d_]+|[\"'“”«»‘’]")
 _QUOTES = set("\"'“”«»‘’")
 
 
-def learned_lexicon(texts: DataFrame) -> dict[str, float]:
-    """Terms and their cautious log odds from ``text, toxic`` rows, counted over all of them."""
-    words = texts.where("text is not null and toxic is not null").select(
-        (F.col("toxic") == 1).cast("long").alias("toxic"), F.lower("text").alias("text")
+def learned_lexicon(docs: DataFrame, marked: DataFrame) -> dict[str, float]:
+    """Terms and their cautious log odds, counted over all of ``docs`` that ``marked`` calls toxic or not."""
+    docs = docs.where("text is not null").withColumn("text", F.lower("text"))
+    # Copies of one text are one piece of evidence; digests find them without moving the texts.
+    evidence = staged(
+        docs.select("doc_id", F.md5("text").alias("digest"))
+        .join(marked.select("doc_id", (F.col("toxic") == 1).cast("long").alias("toxic")), "doc_id")
+        .groupBy("digest", "toxic")
+        .agg(F.min("doc_id").alias("doc_id"))
+        .select("doc_id", "toxic"),
+        "labelled-texts",
     )
-    words = words.distinct()  # copies of one text are one piece of evidence
-    totals = words.agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("all")).first()
+    totals = evidence.agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("all")).first()
     bad, rest = totals["bad"] or 0, totals["all"] - (totals["bad"] or 0)
-    counts = words.select("toxic", F.explode(F.array_distinct(F.split("text", r"[^\p{L}]+"))).alias("term"))
+    words = F.array_distinct(F.split("text", r"[^\p{L}]+"))
+    counts = docs.join(evidence, "doc_id").select("toxic", F.explode(words).alias("term"))
     counts = counts.where("length(term) > 2").groupBy("term").agg(F.sum("toxic").alias("b"), F.count(F.lit(1)).alias("n"))
     b, r = F.col("b") + 0.5, F.col("n") - F.col("b") + 0.5
     odds = F.log(b / (bad + 1)) - F.log(r / (rest + 1)) - CAUTION * F.sqrt(1 / b + 1 / r)
@@ -63,17 +70,14 @@ class Lexicon:
 
     def __init__(self, terms: dict[str, float]):
         self.terms = terms
-        self.trie: dict = {}
-        self.halves: set[tuple[bool, str]] = set()
+        self.starts: dict = {}
+        self.ends: dict = {}
         for term in terms:
             if len(term) >= FUZZY_LENGTH:
-                node = self.trie
-                for letter in term:
-                    node = node.setdefault(letter, {})
-                node[""] = term
-                half = len(term) // 2
-                self.halves |= {(True, term[:half]), (False, term[-half:])}
-        self.sizes = sorted({len(h) for _, h in self.halves})
+                for trie, letters in (self.starts, term), (self.ends, term[::-1]):
+                    for letter in letters:
+                        trie = trie.setdefault(letter, {})
+                    trie[""] = term
         self.known: dict[str, tuple[float, bool]] = {}
 
     def find(self, word: str) -> tuple[float, bool]:
@@ -85,15 +89,25 @@ class Lexicon:
         if word not in self.known:
             if len(self.known) > 300_000:
                 self.known.clear()
-            # One edit leaves the first or the last half of a term as it is.
-            may = any((True, word[:n]) in self.halves or (False, word[-n:]) in self.halves for n in self.sizes)
-            self.known[word] = (max(map(self.terms.get, self._near(word)), default=0.0) if may else 0.0, True)
+            self.known[word] = max(map(self.terms.get, self._near(word)), default=0.0), True
         return self.known[word]
 
     def _near(self, word: str) -> Iterator[str]:
-        """Terms within one edit: automaton states are positions in ``word`` with the edits spent."""
+        """Terms within one edit, which leaves either the first or the last half of a word as it is."""
+        half = len(word) // 2
+        for node, letters, kept in (self.starts, word, half), (self.ends, word[::-1], len(word) - half):
+            for letter in letters[:kept]:
+                node = node.get(letter)
+                if node is None:
+                    break
+            else:
+                yield from self._within_one_edit(node, letters[kept:])
+
+    @staticmethod
+    def _within_one_edit(trie: dict, word: str) -> Iterator[str]:
+        """Terms below ``trie``: automaton states are positions in ``word`` with the edits spent."""
         end = len(word)
-        stack = [(self.trie, {0: 0})]
+        stack = [(trie, {0: 0})]
         while stack:
             node, states = stack.pop()
             if "" in node and any(end - at + spent <= 1 for at, spent in states.items()):
@@ -119,9 +133,10 @@ def features(text: str | None, lexicon: Lexicon) -> list[float]:
     """Weights of direct, misspelled and quoted hits, and the direct hits' share of all words."""
     tokens = _TOKEN.findall((text or "").lower())
     direct = misspelled = quoted = 0.0
-    for i, word in enumerate(tokens):
-        odds, near = lexicon.find(word)
-        if odds:
+    found = {word: hit for word in set(tokens) if (hit := lexicon.find(word))[0]}
+    for i, word in enumerate(tokens if found else ()):
+        if word in found:
+            odds, near = found[word]
             around = tokens[max(0, i - CONTEXT) : i] + tokens[i + 1 : i + 1 + CONTEXT]
             if not REPORTING.isdisjoint(around) or len(_QUOTES.intersection(around)) and _enclosed(tokens, i):
                 quoted += odds
@@ -172,7 +187,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     marked = labels.where("toxic is not null").select("doc_id", "toxic")
-    terms = learned_lexicon(docs.join(marked, "doc_id").select("text", "toxic"))
+    terms = learned_lexicon(docs, marked)
     chosen = staged(marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS), "labelled-sample")
     sample = _with_features(docs.join(chosen, "doc_id", "left_semi"), terms).join(chosen, "doc_id").toPandas()
     x = np.array(sample["features"].tolist(), float).reshape(-1, 4)
