@@ -31,7 +31,8 @@ LEAST_DOCUMENTS = 3
 LEAST_LOG_ODDS = 2.0
 #: Standard errors taken off the log odds, so that rare words need clear evidence.
 CAUTION = 1.64
-#: Labelled documents the logistic model learns from.
+#: Labelled documents, about, that the lexicon and the logistic model learn from.
+LEXICON_TEXTS = 100_000
 TRAINING_TEXTS = 5_000
 #: Terms shorter than this must match exactly.
 FUZZY_LENGTH = 5
@@ -43,9 +44,9 @@ _QUOTES = set("\"'“”«»‘’")
 
 
 def learned_lexicon(docs: DataFrame, marked: DataFrame) -> dict[str, float]:
-    """Terms and their cautious log odds, counted over all of ``docs`` that ``marked`` calls toxic or not."""
+    """Terms and their cautious log odds, counted over those of ``docs`` that ``marked`` calls toxic or not."""
     docs = docs.where("text is not null").withColumn("text", F.lower("text"))
-    # Copies of one text are one piece of evidence; digests find them without moving the texts.
+    # Copies of one text are one piece of evidence; digests find them.
     evidence = staged(
         docs.select("doc_id", F.md5("text").alias("digest"))
         .join(marked.select("doc_id", (F.col("toxic") == 1).cast("long").alias("toxic")), "doc_id")
@@ -183,12 +184,15 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Scores lie between 0 and 1 and rise with toxicity; null and empty texts are
     scored like texts without a term.  Without labels of both kinds every score is
-    the share of toxic labels.  Other columns are ignored.
+    the share of toxic labels.  Of more than ``LEXICON_TEXTS`` labelled documents about
+    that many are used, chosen by a hash of the id.  Other columns are ignored.
     """
     docs = docs.select("doc_id", "text")
-    marked = labels.where("toxic is not null").select("doc_id", "toxic")
+    marked = labels.where("toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    order = F.pmod(F.xxhash64("doc_id"), F.lit(2**31)) / 2**31 * marked.count()  # even from 0 to their number
+    marked = staged(marked.withColumn("order", order).where(F.col("order") < LEXICON_TEXTS), "labelled-documents")
     terms = learned_lexicon(docs, marked)
-    chosen = staged(marked.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS), "labelled-sample")
+    chosen = marked.where(F.col("order") < TRAINING_TEXTS).select("doc_id", "toxic")
     sample = _with_features(docs.join(chosen, "doc_id", "left_semi"), terms).join(chosen, "doc_id").toPandas()
     x = np.array(sample["features"].tolist(), float).reshape(-1, 4)
     weights = fitted_weights(x, sample["toxic"].to_numpy(float)).tolist()
