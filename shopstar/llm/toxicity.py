@@ -44,21 +44,25 @@ _QUOTES = set("\"'“”«»‘’")
 
 
 def learned_lexicon(docs: DataFrame, marked: DataFrame) -> dict[str, float]:
-    """Terms and their cautious log odds, counted over those of ``docs`` that ``marked`` calls toxic or not."""
+    """Terms and their cautious log odds, counted over those of ``docs`` that ``marked`` calls toxic or not.
+
+    ``marked`` has distinct ids and is small enough to broadcast.
+    """
     docs = docs.where("text is not null").withColumn("text", F.lower("text"))
     # Copies of one text are one piece of evidence; digests find them.
     evidence = staged(
         docs.select("doc_id", F.md5("text").alias("digest"))
-        .join(marked.select("doc_id", (F.col("toxic") == 1).cast("long").alias("toxic")), "doc_id")
+        .join(F.broadcast(marked.select("doc_id", (F.col("toxic") == 1).cast("long").alias("toxic"))), "doc_id")
         .groupBy("digest", "toxic")
         .agg(F.min("doc_id").alias("doc_id"))
-        .select("doc_id", "toxic"),
+        .select("doc_id", "toxic")
+        .distinct(),
         "labelled-texts",
     )
     totals = evidence.agg(F.sum("toxic").alias("bad"), F.count(F.lit(1)).alias("all")).first()
     bad, rest = totals["bad"] or 0, totals["all"] - (totals["bad"] or 0)
     words = F.array_distinct(F.split("text", r"[^\p{L}]+"))
-    counts = docs.join(evidence, "doc_id").select("toxic", F.explode(words).alias("term"))
+    counts = docs.join(F.broadcast(evidence), "doc_id").select("toxic", F.explode(words).alias("term"))
     counts = counts.where("length(term) > 2").groupBy("term").agg(F.sum("toxic").alias("b"), F.count(F.lit(1)).alias("n"))
     b, r = F.col("b") + 0.5, F.col("n") - F.col("b") + 0.5
     odds = F.log(b / (bad + 1)) - F.log(r / (rest + 1)) - CAUTION * F.sqrt(1 / b + 1 / r)
@@ -193,7 +197,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     marked = staged(marked.withColumn("order", order).where(F.col("order") < LEXICON_TEXTS), "labelled-documents")
     terms = learned_lexicon(docs, marked)
     chosen = marked.where(F.col("order") < TRAINING_TEXTS).select("doc_id", "toxic")
-    sample = _with_features(docs.join(chosen, "doc_id", "left_semi"), terms).join(chosen, "doc_id").toPandas()
+    sample = _with_features(docs.join(F.broadcast(chosen), "doc_id", "left_semi"), terms).join(chosen, "doc_id").toPandas()
     x = np.array(sample["features"].tolist(), float).reshape(-1, 4)
     weights = fitted_weights(x, sample["toxic"].to_numpy(float)).tolist()
     total = sum((F.col("features")[i] * w for i, w in enumerate(weights[:-1])), F.lit(weights[-1]))
