@@ -58,13 +58,11 @@ def duplicate_export_lines(typed_raw: DataFrame) -> DataFrame:
     )
 
 
-def late_arriving_lines(lines: DataFrame, first_seen: DataFrame, max_lag_days: int = 14) -> DataFrame:
-    """Lines whose first export date lags the order date by more than ``max_lag_days``."""
+def late_arriving_lines(first_seen: DataFrame, max_lag_days: int = 14) -> DataFrame:
+    """Lines whose ``first_export_date`` lags the order date by more than ``max_lag_days``."""
     lag = F.datediff("first_export_date", "order_date")
     return (
-        lines.select(*LINE_KEY)
-        .join(first_seen, LINE_KEY)
-        .select(*LINE_KEY, "first_export_date", lag.cast("int").alias("lag_days"))
+        first_seen.select(*LINE_KEY, "first_export_date", lag.cast("int").alias("lag_days"))
         .where(F.col("lag_days") > max_lag_days)
     )
 

@@ -332,7 +332,7 @@ def late_arriving_lines(spark: SparkSession, base_dir: str, max_lag_days: int =
     first_seen = conform.valid_rows_keyed(rows).groupBy(*LINE_KEY).agg(
         utc_date(spark, F.min("exported_at")).alias("first_export_date")
     )
-    return reports.late_arriving_lines(conform.conformed_lines(rows), first_seen, max_lag_days)
+    return reports.late_arriving_lines(first_seen, max_lag_days)
 
 
 def return_updates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -419,7 +419,8 @@ def sku_rolling_7day_units(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def customer_running_spend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each customer's cumulative spend after each order."""
-    return reports.customer_running_spend(_order_facts(spark, base_dir))
+    checkpoint_root(spark)
+    return reports.customer_running_spend(_order_facts(spark, base_dir).checkpoint())  # read twice
 
 
 # --------------------------------------------------------------------------- sketches and baskets
