@@ -1,8 +1,9 @@
 """Token ids of whole texts, encoded once per distinct stretch between spaces.
 
 The supported tokenizers never form a token across a space that follows other
-text, so a text's ids are the ids of its stretches put together.  Stretches
-repeat a great deal; each Python worker remembers those it has encoded.
+text, so a text's ids are the ids of its stretches put together.  Nor do they
+form one across the end of a word and the punctuation after it.  Stretches and
+words repeat a great deal; each Python worker remembers those it has encoded.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ import re
 import sys
 import types
 from itertools import islice
+from string import punctuation
 
 import numpy as np
 
@@ -20,8 +22,12 @@ from shopstar.functions.shipping import ship_with_udfs
 
 ship_with_udfs(__name__)
 
-#: Distinct stretches a worker remembers before it starts afresh (about 100 MB).
-REMEMBERED = 400_000
+#: Distinct stretches a worker remembers before it starts afresh (about 200 MB).
+REMEMBERED = 1_000_000
+#: Stands between words that are encoded together; a control character that texts hardly hold.
+MARK = "\x01"
+#: Letters before this one (Latin, Greek, Cyrillic) are letters in every Unicode version in use.
+LATER_SCRIPTS = "\u0530"
 #: White space that a tokenizer with spaces in its tokens may read as one token across a space.
 _UNEVEN = re.compile(r"\s (?:\s|\Z)")
 
@@ -41,32 +47,63 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(content)
         self.vocabulary = self.tokenizer.get_vocab_size()
-        one, two = (self.tokenizer.encode(t, add_special_tokens=False).ids for t in ("a", "a a"))
-        self.lead = "" if two == one * 2 else " "
+        self.lead = "" if self._whole("a a") == self._whole("a") * 2 else " "
+        self.folds_case = self._whole("QUIZ") == self._whole("quiz")
+        self.mark = np.frombuffer(self._whole(self.lead + MARK), "<u4")
+        named = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.special = re.compile("|".join(named) or r"(?!)", re.IGNORECASE)
         self.known: dict[str, bytes] = {}
+        self.tails: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
+    def _word_and_tail(self, stretch: str) -> tuple[str, str]:
+        """A stretch as a word that may be known already and the punctuation after it."""
+        if self.special.search(stretch):
+            return stretch, ""
+        if self.folds_case and stretch.isascii():
+            stretch = stretch.lower()
+        word = stretch.rstrip(punctuation)
+        if word and word[-1] < LATER_SCRIPTS and word[-1].lower().isalpha():
+            return word, stretch[len(word) :]
+        return stretch, ""
+
     def _learn(self, stretches: set[str]) -> None:
         if len(self.known) + len(stretches) > REMEMBERED:
             self.known.clear()
+            self.tails.clear()
         fresh = stretches - self.known.keys()
         if self.lead:
             edged = {s for s in fresh if s != s.strip() or not s}  # would run together with their neighbours
             self.known.update((s, self._whole(self.lead + s)) for s in edged)
             fresh -= edged
-        new = iter(fresh)
+        split = {s: self._word_and_tail(s) for s in fresh}
+        self._learn_words({word for word, _ in split.values()} - self.known.keys())
+        for tail in {tail for _, tail in split.values()} - self.tails.keys():
+            self.tails[tail] = self._whole(tail)
+        self.known.update((s, self.known[word] + self.tails[tail]) for s, (word, tail) in split.items())
+
+    def _learn_words(self, words: set[str]) -> None:
+        """Encode many words in one call, told apart by the ids of a mark between them."""
+        new = iter(words)
         while some := list(islice(new, 60)):
-            done = self.tokenizer.encode(self.lead + " ".join(some), add_special_tokens=False)
-            ends = np.cumsum(np.fromiter(map(len, some), np.int64, len(some)) + 1) + len(self.lead) - 1
-            at = np.array(done.offsets, np.int64).reshape(-1, 2)[:, 1]
-            cuts = [0, *(4 * np.searchsorted(at, ends, side="right")).tolist()]
-            ids = np.array(done.ids, "<u4").tobytes()
-            self.known.update(zip(some, [ids[a:b] for a, b in zip(cuts, cuts[1:])]))
+            joined = self.lead + f" {MARK} ".join(some)
+            done = self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0]
+            ids = np.array(done.ids, "<u4")
+            marks = np.flatnonzero(ids == self.mark[-1]) + 1
+            if len(marks) != len(some) - 1:  # a word holds the mark itself
+                self.known.update((s, self._whole(self.lead + s)) for s in some)
+                continue
+            data = ids.tobytes()
+            starts, ends = [0, *(4 * marks).tolist()], [*(4 * (marks - len(self.mark))).tolist(), len(data)]
+            self.known.update(zip(some, [data[a:b] for a, b in zip(starts, ends)]))
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        split = [(t or "").split(" ") for t in texts]
+        if self.lead:
+            split = [(t or "").split(" ") for t in texts]
+        else:  # white space only separates
+            split = [(t or "").replace("\n", " ").split(" ") for t in texts]
         needed = set().union(*(s[bool(self.lead) :] for s in split))
         gc.disable()  # the short-lived offsets of new stretches would set off full collections
         try:
