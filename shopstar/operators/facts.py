@@ -117,11 +117,12 @@ def enrich_paid_lines(lines: DataFrame) -> DataFrame:
     return paid.join(order_side, ORDER_KEY, "inner")
 
 
-def sales_by_sku(lines: DataFrame, deduct: str = "order") -> DataFrame:
+def sales_by_sku(lines: DataFrame, deduct: str = "order", gross: bool = False) -> DataFrame:
     """The line fact: paid lines net of promotion, with the per-line share.
 
     ``deduct="order"`` subtracts the whole order promotion from every line;
     ``deduct="share"`` subtracts the line's share rounded half away from zero.
+    ``gross`` adds the line's sales before any deduction as ``gross_sales``.
     """
     if deduct not in ("order", "share"):
         raise ValueError("deduct must be 'order' or 'share'")
@@ -137,6 +138,7 @@ def sales_by_sku(lines: DataFrame, deduct: str = "order") -> DataFrame:
         "quantity",
         "return_q",
         (p.cast("double") / n.cast("double")).alias("promotion"),
+        *([F.col("sales").alias("gross_sales")] if gross else []),
     )
 
 

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from shopstar.functions.dates import month_start, weekday_name, weekday_no
 from shopstar.functions.text import normalize_handle
-from shopstar.operators.conform import LINE_KEY, ORDER_KEY
+from shopstar.operators.conform import LINE_KEY, ORDER_KEY, latest_copy
+from shopstar.operators.facts import order_amounts
 
 
 # --------------------------------------------------------------------------- line quality
@@ -118,6 +119,33 @@ def customer_identity_variants(lines: DataFrame) -> DataFrame:
     )
 
 
+def split_customer_orders(typed: DataFrame) -> DataFrame:
+    """Orders whose lines fall apart because the buyer's handle is written several ways.
+
+    ``typed`` holds every valid copy of the lines.  The ``_split`` measures
+    add up the orders that exact keys give; the ``_whole`` ones treat all
+    spellings as one buyer, so a line exported under two of them counts once.
+    """
+    whole = order_amounts(latest_copy(typed.withColumn("customer_id", normalize_handle(F.col("customer_id")))))
+    key = ["order_id", "normalized", "order_date"]
+    split = (
+        order_amounts(latest_copy(typed))
+        .withColumn("normalized", normalize_handle(F.col("customer_id")))
+        .groupBy(*key)
+        .agg(
+            F.count(F.lit(1)).alias("variants"),
+            F.sum("n_lines").alias("lines_split"),
+            F.sum("sales").alias("sales_split"),
+            F.sum(F.col("promotion").cast("long")).alias("promotion_split"),
+        )
+        .where(F.col("variants") > 1)
+    )
+    return split.join(whole.withColumnRenamed("customer_id", "normalized"), key).select(
+        *key, "variants", "lines_split", F.col("n_lines").alias("lines_whole"), "sales_split",
+        F.col("sales").alias("sales_whole"), "promotion_split", F.col("promotion").cast("long").alias("promotion_whole"),
+    )
+
+
 # --------------------------------------------------------------------------- dashboard measures
 
 def monthly_sales_by_brand(star: DataFrame) -> DataFrame:
@@ -131,6 +159,52 @@ def monthly_sales_by_brand(star: DataFrame) -> DataFrame:
     )
 
 
+def monthly_kpis(star: DataFrame) -> DataFrame:
+    """Promotion share, return rate and average basket per month and brand.
+
+    ``star`` is the star view with each line's ``gross_sales``.  An order with
+    several brands counts under each; a ratio over nothing is null.
+    """
+    sums = star.groupBy(month_start(F.col("order_date")).alias("month"), "sku_brand").agg(
+        F.countDistinct(*ORDER_KEY).alias("orders"),
+        F.sum("gross_sales").cast("long").alias("gross_sales"),
+        F.sum("promotion").alias("promotion"),
+        F.sum("return_q").alias("return_q"),
+        F.sum("quantity").alias("quantity"),
+    )
+    return sums.select(
+        "month", "sku_brand", "orders", "gross_sales",
+        F.try_divide(F.col("promotion"), F.col("gross_sales")).alias("promotion_share"),
+        F.try_divide(F.col("return_q"), F.col("quantity")).alias("return_rate"),
+        F.try_divide(F.col("gross_sales"), F.col("orders")).alias("average_basket"),
+    )
+
+
+def monthly_sales_as_reported(typed: DataFrame, months: list[dt.date]) -> DataFrame:
+    """Each order month's sales as they stood at the end of each of ``months``.
+
+    ``typed`` holds every valid copy of the lines with ``export_month``.  A
+    copy counts from its month until a later month brings a newer one, so
+    lines are summed by that span before the spans are spread over months.
+    """
+    copies = latest_copy(typed, [*LINE_KEY, "export_month"])
+    until = F.lead("export_month").over(Window.partitionBy(*LINE_KEY).orderBy("export_month"))
+    spans = copies.withColumn("until", until).groupBy(
+        month_start(F.col("order_date")).alias("order_month"), "export_month", "until"
+    ).agg(
+        F.count(F.lit(1)).alias("lines"),
+        *[F.sum(c).alias(c) for c in ("sales", "quantity", "return_q")],
+    )
+    known = F.array(*[F.lit(m) for m in months]).cast("array<date>")
+    current = F.filter(known, lambda m: (m >= F.col("export_month")) & (F.col("until").isNull() | (m < F.col("until"))))
+    return spans.withColumn("as_of_month", F.explode(current)).groupBy("order_month", "as_of_month").agg(
+        F.sum("lines").alias("lines"),
+        F.sum("sales").alias("gross_sales"),
+        F.sum("quantity").alias("units"),
+        F.sum("return_q").alias("returned"),
+    )
+
+
 def daily_sales_summary(orders: DataFrame) -> DataFrame:
     return orders.groupBy("order_date").agg(
         F.count(F.lit(1)).alias("orders"),

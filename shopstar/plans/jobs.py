@@ -168,7 +168,10 @@ def fact_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sales_star_view(spark: SparkSession, base_dir: str, year: int = CALENDAR_YEAR) -> DataFrame:
     """Line-fact rows with calendar and product attributes (left joins: nothing dropped)."""
-    fact = _line_facts(spark, base_dir)
+    return _with_attributes(spark, base_dir, _line_facts(spark, base_dir), year)
+
+
+def _with_attributes(spark: SparkSession, base_dir: str, fact: DataFrame, year: int = CALENDAR_YEAR) -> DataFrame:
     cal = read_table(spark, base_dir, "date_dimension").select(*dimensions.DATE_COLUMNS)
     cal = cal.unionByName(dimensions.new_days(cal, dimensions.calendar(spark, year)))
     dim_sku = _sku_load(spark, base_dir).dimension
@@ -365,6 +368,11 @@ def customer_identity_variants(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.customer_identity_variants(lines(spark, base_dir))
 
 
+def split_customer_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders split by two spellings of the buyer's handle, with their sales and promotion when whole."""
+    return reports.split_customer_orders(conform.typed_lines(read_table(spark, base_dir, "order_lines")))
+
+
 # --------------------------------------------------------------------------- dashboard measures
 
 def monthly_sales_by_brand(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -372,6 +380,23 @@ def monthly_sales_by_brand(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.monthly_sales_by_brand(sales_star_view(spark, base_dir))
 
 
+def sales_star_view_monthly_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Promotion share, return rate and average basket by month and brand (dashboard measures)."""
+    fact = facts.sales_by_sku(reused_lines(spark, base_dir), gross=True)
+    return reports.monthly_kpis(_with_attributes(spark, base_dir, fact))
+
+
+def monthly_sales_as_reported(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each order month's sales as they stood at every later month end: how late lines restate them."""
+    rows = read_table(spark, base_dir, "order_lines")
+
+    def month(df: DataFrame) -> DataFrame:
+        return df.withColumn("export_month", F.trunc(utc_date(spark, "exported_at"), "month"))
+
+    months = [r.export_month for r in month(rows).select("export_month").distinct().collect()]  # calendar months
+    return reports.monthly_sales_as_reported(month(conform.typed_lines(rows)), months)
+
+
 def daily_sales_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders, cancellations, gross sales, order totals and promotion per order day."""
     return reports.daily_sales_summary(_order_facts(spark, base_dir))
