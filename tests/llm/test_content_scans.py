@@ -7,7 +7,7 @@ import pytest
 
 from shopstar.llm.decontamination import contaminated_documents
 from shopstar.llm.language_id import fit_languages, identified_languages
-from shopstar.llm.licenses import file_licenses
+from shopstar.llm.licenses import TEXTS, Matcher, file_licenses, known_templates
 from shopstar.llm.secret_scan import found_secrets
 from shopstar.llm.toxicity import Lexicon, features, toxicity_scores
 
@@ -79,6 +79,41 @@ def test_nearest_licence_above_a_file(spark):
     assert found[None] == (None, "none", None)
 
 
+GPL_2 = """/*
+ * This program is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU General Public License
+ * as published by the Free Software Foundation; either version 2
+ * of the License, or (at your option) any later version.
+ */"""
+
+
+@pytest.mark.parametrize("text, license", [
+    ("Licensed under the BSD 3-Clause License", "BSD-3-Clause"),
+    ("// Copyright (c) Example Ltd. All rights reserved.\n// Licensed under the MIT License. See LICENSE in the project root "
+     "for license information.", "MIT"),
+    ("# SPDX-License-Identifier: MIT", "MIT"),
+    ("/* SPDX-License-Identifier: GPL-2.0-only WITH Linux-syscall-note */", "GPL-2.0-only WITH Linux-syscall-note"),
+    (GPL_2, "GPL-2.0-or-later"),
+    ("Foo is distributed under the MIT license, see the file COPYING.", "MIT"),
+    ("This file is licensed under the AGPLv3", "AGPL-3.0-only"),
+    ("The driver lost his license in 2003 and never drove again.", None),
+    ("He asked for permission to sit at the table, which was reserved for guests.", None),
+])
+def test_notices_in_other_words(text, license):
+    found = Matcher(known_templates()).license_of("a/f.c", text)
+    assert (found and found[1]) == license
+
+
+@pytest.mark.parametrize("license", ["BSD-2-Clause", "BSD-3-Clause", "MIT", "GPL-3.0-only", "LGPL-2.1-only"])
+def test_whole_licence_texts(license):
+    title, _, body = (TEXTS / f"{license}.txt").read_text().partition("\n\n")
+    text = body.replace("<copyright holders>", "Jane Roe. All rights reserved.")
+    matcher = Matcher(known_templates())
+    assert matcher.license_of("COPYING", text)[1] == license
+    if len(text) < 3000:  # short enough to stand at the head of a source file
+        assert matcher.license_of("a/f.c", text + "\n\nint x;")[1] == license
+
+
 def test_languages_of_unseen_texts(spark):
     rng = random.Random(17)
     syllables = {"xx": ["ka", "to", "mi", "ru"], "yy": ["schl", "ung", "eit", "ver"]}
