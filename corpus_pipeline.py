@@ -14,17 +14,18 @@ from shopstar.llm.frames import documents, staged
 from shopstar.llm.tokens import tokenizer_file
 from shopstar.sources.tables import read_table
 
-#: Texts whose best language is less certain than this are rejected.
-LEAST_LANGUAGE_SCORE = 0.3
+#: Texts less like every known language than this are rejected; those in a known one have about 1.
+LEAST_LIKENESS = 0.4
 NEAR_DUPLICATE_PERCENT = 80
 SEQUENCE_TOKENS = 2048
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep texts in a language that the labelled documents teach."""
+    """Keep texts in a language that the labelled documents teach, or all with letters if they teach none."""
     model = language_id.fit_languages(docs.select("text", "lang"))
     found = language_id.identified_languages(docs, model)
-    rejected = found.where((F.col("lang_pred") == language_id.UNKNOWN) | (F.col("score") < LEAST_LANGUAGE_SCORE))
+    wordless = (F.col("lang_pred") == language_id.UNKNOWN) & (F.col("score") > 0)
+    rejected = found.where(wordless | (F.col("likeness") < LEAST_LIKENESS))
     return docs.join(rejected.select("doc_id"), "doc_id", "left_anti")
 
 

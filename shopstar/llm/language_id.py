@@ -3,13 +3,15 @@
 Two texts are as alike as the share of character n-grams (1 to 4 characters)
 that occur in both: a blended-spectrum presence kernel.  A few labelled texts per
 language serve as Nystrom landmarks.  One-versus-rest kernel ridge regression is
-fitted on their span, so scoring a text is one row of two matrix products.
+fitted on their span, so scoring a text is one row of two matrix products.  Long
+texts are scored in pieces, since every n-gram occurs somewhere in a long enough text.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,8 @@ ship_with_udfs(__name__)
 
 LONGEST = 4
 BUCKETS = 8192
+#: Most characters scored at once.
+PIECE = 4000
 #: Labelled texts per language that the classifier learns from, and those among them that are landmarks.
 TRAINING_TEXTS = 500
 LANDMARKS = 32
@@ -46,6 +50,16 @@ def spectrum(text: str) -> np.ndarray:
     return present
 
 
+def pieces(text: str) -> list[str]:
+    """The text in as few equal pieces as ``PIECE`` allows."""
+    size = -(-len(text) // max(1, -(-len(text) // PIECE)))
+    return [text[i : i + size] for i in range(0, len(text), size)]
+
+
+def _lettered(text: str | None) -> bool:
+    return any(map(str.isalpha, text or ""))
+
+
 def _kernel(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     norms = np.sqrt(np.maximum(left.sum(axis=1), 1))[:, None] * np.sqrt(np.maximum(right.sum(axis=1), 1))
     return (left @ right.T) / norms
@@ -57,10 +71,24 @@ class LanguageModel:
     landmarks: np.ndarray  # packed presence bits, one row per landmark
     weights: np.ndarray
 
-    def scores(self, present: np.ndarray, landmarks: np.ndarray) -> np.ndarray:
-        """Each language's share of the positive one-versus-rest outputs."""
-        out = np.maximum(_kernel(present, landmarks) @ self.weights, 1e-9)
-        return out / out.sum(axis=1, keepdims=True)
+    def scores(self, texts: list[str], landmarks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Per text, each language's share of the positive one-versus-rest outputs, and the likeness.
+
+        The likeness is the highest output, as a mean over the pieces.  It is about 1 for
+        texts in a known language, however many there are; few n-grams can only
+        reach a low output, so theirs is raised in proportion.
+        """
+        total, likeness = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
+        usual = landmarks.sum(axis=1).mean()
+        cut = [pieces(t) for t in texts]
+        for some in batched(((i, piece) for i, parts in enumerate(cut) for piece in parts), STEP):
+            owners = [i for i, _ in some]
+            present = np.array([spectrum(piece) for _, piece in some], np.float32)
+            out = np.maximum(_kernel(present, landmarks) @ self.weights, 1e-9)
+            reach = np.sqrt(np.clip(present.sum(axis=1) / usual, 1 / BUCKETS, 1))
+            np.add.at(total, owners, out)
+            np.add.at(likeness, owners, out.max(axis=1) / reach)
+        return total / total.sum(axis=1, keepdims=True), likeness / [len(parts) for parts in cut]
 
 
 def fit_languages(texts: DataFrame) -> LanguageModel:
@@ -81,7 +109,8 @@ def fit_languages(texts: DataFrame) -> LanguageModel:
 
     def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [np.packbits(spectrum(t)).tobytes() for t in batch["text"].to_pylist()]
+            texts = [next(filter(_lettered, pieces(t)), t) for t in batch["text"].to_pylist()]
+            rows = [np.packbits(spectrum(t)).tobytes() for t in texts]
             yield pa.RecordBatch.from_pydict({"lang": batch["lang"], "pick": batch["pick"], "bits": rows})
 
     sample = (
@@ -111,9 +140,10 @@ def fit_languages(texts: DataFrame) -> LanguageModel:
 
 
 def identified_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """One row per document: ``doc_id, lang_pred, score``.
+    """One row per document: ``doc_id, lang_pred, score, likeness``.
 
-    ``score`` lies between 0 and 1.  Texts that are null or hold no letter get
+    ``score`` lies between 0 and 1 and tells the language from the others; ``likeness``
+    is near 0 for texts in none of them and null where the language is ``und``.  Texts that are null or hold no letter get
     ``und`` with score 1; so does every text when the model knows no language,
     with score 0.  Other columns are ignored.
     """
@@ -123,18 +153,19 @@ def identified_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             for i in range(0, batch.num_rows, STEP):
                 part = batch.slice(i, STEP)
                 texts = part["text"].to_pylist()
-                lettered = [j for j, t in enumerate(texts) if t and any(map(str.isalpha, t))]
-                names, scores = [UNKNOWN] * len(texts), [1.0] * len(texts)
+                lettered = [j for j, t in enumerate(texts) if _lettered(t)]
+                names, scores, likeness = [UNKNOWN] * len(texts), [1.0] * len(texts), [None] * len(texts)
                 if lettered and model.languages:
-                    found = model.scores(np.array([spectrum(texts[j]) for j in lettered], np.float32), landmarks)
-                    for j, row in zip(lettered, found):
-                        names[j], scores[j] = model.languages[int(row.argmax())], float(row.max())
+                    for j, row, alike in zip(lettered, *model.scores([texts[j] for j in lettered], landmarks)):
+                        names[j], scores[j], likeness[j] = model.languages[int(row.argmax())], float(row.max()), float(alike)
                 for j in lettered if not model.languages else ():
                     scores[j] = 0.0
-                yield pa.RecordBatch.from_pydict({"doc_id": part["doc_id"], "lang_pred": names, "score": scores})
+                yield pa.RecordBatch.from_pydict({
+                    "doc_id": part["doc_id"], "lang_pred": names, "score": scores, "likeness": pa.array(likeness, pa.float64())
+                })
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(predict, f"doc_id {kind}, lang_pred string, score double")
+    return docs.select("doc_id", "text").mapInArrow(predict, f"doc_id {kind}, lang_pred string, score double, likeness double")
 
 
 def remainder(doc_id: Column, parts: int) -> Column:

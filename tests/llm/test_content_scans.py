@@ -4,7 +4,9 @@ import random
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shopstar.llm.decontamination import contaminated_documents
 from shopstar.llm.language_id import fit_languages, identified_languages
 from shopstar.llm.licenses import TEXTS, Matcher, file_licenses, known_templates
@@ -129,6 +131,21 @@ def test_languages_of_unseen_texts(spark):
     assert {r.lang_pred for r in identified_languages(docs, unknown).collect()} == {"und"}
 
 
+def test_long_texts_and_many_languages_are_kept(spark):
+    rng = random.Random(23)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    syllables = {f"l{k}": ["".join(rng.choices(letters, k=3)) for _ in range(60)] for k in range(8)}
+    text = lambda lang, n: " ".join("".join(rng.choices(syllables[lang], k=2)) for _ in range(n))
+    rows = [(f"{lang}-{i}", text(lang, 150), lang) for lang in syllables for i in range(20)]
+    rows += [(f"{lang}-long", text(lang, 100_000), None) for lang in syllables]
+    foreign = " ".join("".join(rng.choices("абвгдежзиклмнопрстуфхцчшэюя", k=6)) for _ in range(200))
+    docs = spark.createDataFrame(rows + [("foreign", foreign, None), ("digits", "12 ?", None)], "doc_id string, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.known_language(spark, docs, "").collect()}
+    assert kept == {r[0] for r in rows}
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.known_language(spark, unlabelled, "").count() == len(rows) + 1
+
+
 @pytest.mark.parametrize("word", ["clown", "clwn", "cloown", "clowm", "klown", "clowns", "lown"])
 def test_terms_within_one_edit(word):
     assert Lexicon({"clown": 2.0, "ass": 3.0}).find(word) == (2.0, word != "clown")
