@@ -44,7 +44,10 @@ def one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def clean_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that repeat ten or more consecutive words of a benchmark item."""
-    found = decontamination.contaminated_documents(docs, read_table(spark, sf_dir, "benchmark"))
+    items = read_table(spark, sf_dir, "benchmark")
+    # Shorter items are everyday phrases, which clean documents hold too.
+    items = items.where(F.size(decontamination.words_of(F.col("text"))) >= decontamination.SPAN)
+    found = decontamination.contaminated_documents(docs, items)
     return docs.join(found.where("n_hit > 0").select("doc_id"), "doc_id", "left_anti")
 
 

@@ -51,6 +51,16 @@ def test_every_shared_window_is_found(spark):
     assert contaminated_documents(docs.limit(0), benchmark).count() == 0
 
 
+def test_short_benchmark_items_drop_no_documents(spark, tmp_path):
+    passage = "one two three four five six seven eight nine ten"
+    items = [(0, "the"), (1, "of course"), (2, passage + " eleven")]
+    spark.createDataFrame(items, "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    texts = ["the cat", "of course the dog", f"so {passage} it is", passage[4:]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = corpus_pipeline.clean_of_benchmarks(spark, docs, str(tmp_path))
+    assert {r.doc_id for r in kept.collect()} == {0, 1, 3}
+
+
 def test_secrets_and_their_places(spark):
     # Invented credentials: none opens anything.
     key = "q7Zp2Lx9Vb4Nw8Kd3Rt6Ym1Hc5"
