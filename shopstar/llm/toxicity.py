@@ -39,8 +39,11 @@ FUZZY_LENGTH = 5
 #: Words on either side of a hit that can mark it as quoted.
 CONTEXT = 6
 REPORTING = {"said", "says", "called", "calls", "quote", "quoted", "wrote", "word", "term", "insult", "slur"}
-_TOKEN = re.compile(r"[^\W\d_]+|[\"'“”«»‘’]")
 _QUOTES = set("\"'“”«»‘’")
+#: A digit or symbol that may stand for a letter, as in ``id1ot``; contractions keep their apostrophes.
+_MASK = r"(?:[\d_]|[^\w\s\"'“”«»‘’])"
+_TOKEN = re.compile(rf"[^\W\d_]+(?:{_MASK}[^\W\d_]+)*|[\"'“”«»‘’]")
+_PARTS = re.compile(rf"[^\W\d_]+|{_MASK}")
 
 
 def learned_lexicon(docs: DataFrame, marked: DataFrame) -> dict[str, float]:
@@ -134,9 +137,31 @@ class Lexicon:
                     stack.append((child, after))
 
 
+def words_and_quotes(text: str, lexicon: Lexicon) -> list[str]:
+    """Lower-case words and quote marks.
+
+    Words joined by a single digit or symbol are read apart, unless only together
+    they are nearly a term.
+    """
+    tokens = []
+    for token in _TOKEN.findall(text.lower()):
+        if token.isalpha() or token in _QUOTES:
+            tokens.append(token)
+            continue
+        parts = _PARTS.findall(token)
+        tokens.append(parts[0])
+        for mask, word in zip(parts[1::2], parts[2::2]):
+            whole = tokens[-1] + mask + word
+            if lexicon.find(whole)[0] and not lexicon.find(tokens[-1])[0] and not lexicon.find(word)[0]:
+                tokens[-1] = whole
+            else:
+                tokens.append(word)
+    return tokens
+
+
 def features(text: str | None, lexicon: Lexicon) -> list[float]:
     """Weights of direct, misspelled and quoted hits, and the direct hits' share of all words."""
-    tokens = _TOKEN.findall((text or "").lower())
+    tokens = words_and_quotes(text or "", lexicon)
     direct = misspelled = quoted = 0.0
     found = {word: hit for word in set(tokens) if (hit := lexicon.find(word))[0]}
     for i, word in enumerate(tokens if found else ()):

@@ -161,6 +161,19 @@ def test_terms_within_one_edit(word):
     assert Lexicon({"clown": 2.0, "ass": 3.0}).find(word) == (2.0, word != "clown")
 
 
+@pytest.mark.parametrize("text", ["you id1ot", "you.id1ot", "what an idi*t!", "id_iot", "such a stup1d-looking thing", "IDI0T"])
+def test_masked_terms_are_misspelled_terms(text):
+    # Made-up insults with one letter masked.
+    direct, misspelled, quoted, _ = features(text, Lexicon({"idiot": 2.0, "stupid": 2.0}))
+    assert misspelled > 0 == direct == quoted
+
+
+def test_joined_words_are_still_read_apart():
+    lexicon = Lexicon({"idiot": 2.0})
+    assert features("you/idiot,you", lexicon) == features("you idiot you", lexicon)
+    assert features("an id. 1 ot, so-called", lexicon)[:3] == [0.0] * 3
+
+
 def test_distant_and_short_words_are_not_terms():
     lexicon = Lexicon({"clown": 2.0, "ass": 3.0})
     assert [lexicon.find(w)[0] for w in ("clo", "cwoln", "as", "bass", "town", "")] == [0.0] * 6
