@@ -13,10 +13,12 @@ Positions in both lists give the groups' token ranges.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import re
 import sys
 import types
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -27,100 +29,126 @@ from pyspark.sql import functions as F
 
 from shopstar.functions.shipping import ship_with_udfs
 from shopstar.llm.frames import documents, staged
-from shopstar.llm.tokens import Encoder, tokenizer_file
+from shopstar.llm.tokens import tokenizer_file
 
 ship_with_udfs(__name__)
 
-#: Words that a worker remembers of each tokenizer before it starts afresh.
-REMEMBERED = 400_000
-#: Characters aligned and tokens linked at a time, unless one text has more.
-CHARACTERS, TOKENS = 4_000_000, 1_500_000
-#: Ends looked for together.
-CHUNK = 1024
+#: Words that a worker remembers before it starts afresh.
+REMEMBERED = 300_000
+#: Characters aligned at a time, unless one text has more.
+CHARACTERS = 2_500_000
+#: Token ends that are looked for from one place.
+STRIDE = 32
 #: Links of a group beyond which its repeated tokens are counted before they are linked.
 MANY = 4096
-_UNEVEN = re.compile(r"\A | (?: |\Z)")
+#: Spaces beside which a token may cover more than one word and the space before it.
+_UNEVEN = re.compile(r"\A | (?:\s|\Z)")
 SPACE = "▁"
+#: How byte-level tokenizers cut a text before they merge bytes.
+WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+
+
+def byte_level_ranks(content: str) -> dict[bytes, int]:
+    """Every token's bytes and id, from a byte-level tokenizer's file; ids are in order of merging."""
+    described = json.loads(content)
+    kind = (described["pre_tokenizer"] or {}).get("type"), described["normalizer"]
+    vocabulary, merges = described["model"]["vocab"], described["model"]["merges"]
+    merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in merges]
+    if kind != ("ByteLevel", None) or merged != sorted(merged):
+        raise ValueError("not a byte-level tokenizer whose ids are in order of merging")
+    # Bytes that print stand for themselves in tokens, the others for the characters from 256 on.
+    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    hidden = [b for b in range(256) if b not in shown]
+    value = {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
+    special = {t["content"] for t in described["added_tokens"]}
+    return {bytes(value[c] for c in token): i for token, i in vocabulary.items() if token not in special}
+
+
+class TokenizerPair:
+    """Ids of texts by a byte-level and by a sentence-piece tokenizer, given their files' contents.
+
+    Unless spaces stand together, no token of either reaches over a space, so words are
+    encoded by themselves and remembered.
+    """
 
-
-class ByteTokenizer:
-    """A byte-level tokenizer, by its file's content: ids of texts, and each id's bytes."""
-
-    def __init__(self, content: str):
-        self.encoder = Encoder(content)
-        self.encoder.tokenizer.encode_special_tokens = True  # their names in a text are text
-        self.encoder.special = re.compile(r"(?!)")
-        # Bytes that print stand for themselves in tokens, the others for the characters from 256 on.
-        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-        hidden = [b for b in range(256) if b not in shown]
-        value = {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
-        vocabulary = self.encoder.tokenizer.get_vocab()
-        self.bytes = [b""] * (max(vocabulary.values()) + 1)
-        for token, i in vocabulary.items():
-            self.bytes[i] = bytes(value[c] for c in token) if all(c in value for c in token) else token.encode()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        if len(self.encoder.known) > REMEMBERED:
-            self.encoder.known.clear()
-            self.encoder.tails.clear()
-        return self.encoder.encode([f" {t}" if t else "" for t in texts])
-
-
-class PieceTokenizer:
-    """A sentence-piece tokenizer, by its model file's content; it puts a space before each text itself."""
-
-    def __init__(self, model: bytes):
+    def __init__(self, byte_level: str, pieces: bytes):
         import sentencepiece
+        import tiktoken
 
-        self.model = sentencepiece.SentencePieceProcessor(model_proto=model)
-        pieces = [self.model.id_to_piece(i) for i in range(len(self.model))]
+        ranks = byte_level_ranks(byte_level)
+        self.first = tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+        self.second = sentencepiece.SentencePieceProcessor(model_proto=pieces)
+        names = [self.second.id_to_piece(i) for i in range(len(self.second))]
+        #: The bytes of every piece.
         self.bytes = [
-            bytes([int(p[3:5], 16)]) if self.model.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(pieces)
+            bytes([int(p[3:5], 16)]) if self.second.is_byte(i) else p.replace(SPACE, " ").encode() for i, p in enumerate(names)
         ]
-        #: Whether no piece reaches over a space into the next word, so that words can be encoded by themselves.
-        self.by_word = not any(SPACE in p.lstrip(SPACE) for p in pieces)
-        self.known: dict[str, bytes] = {}
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(ids, "<u4").tobytes() for ids in self.model.encode(texts, num_threads=1)]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        even = [self.by_word and not _UNEVEN.search(t) for t in texts]
-        split = [t.split(" ") if e else [] for t, e in zip(texts, even)]
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
-        fresh = list(set().union(*split) - self.known.keys())
-        self.known.update(zip(fresh, self._ids(fresh)))
-        return [b"".join(map(self.known.__getitem__, s)) if e else self._ids([t])[0] for t, e, s in zip(texts, even, split)]
-
-
-def tokenizers(byte_level: str, pieces: bytes) -> tuple[ByteTokenizer, PieceTokenizer]:
-    """This worker's tokenizers, kept between tasks."""
+        self.by_word = not any(SPACE in p.lstrip(SPACE) for p in names)
+        sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        for token, i in ranks.items():
+            sizes[i] = len(token)
+        self.sizes = sizes, np.array([len(b) for b in self.bytes])
+        self.known: tuple[dict[str, bytes], dict[str, bytes]] = {}, {}
+        self.changed: set[str] = set()
+
+    def _ids(self, texts: list[str]) -> Iterator[tuple[bytes, bytes, bool]]:
+        """Each text's ids by both, and whether the pieces' bytes are not those of a space and the text."""
+        for text, ids in zip(texts, self.second.encode(texts, num_threads=1)):
+            spaced = " " + text
+            changed = b"".join(map(self.bytes.__getitem__, ids)) != spaced.encode("utf-8", "surrogatepass")
+            yield array("I", self.first.encode_ordinary(spaced)).tobytes(), array("I", ids).tobytes(), changed
+
+    def encode(self, texts: list[str]) -> tuple[list[bytes], list[bytes]]:
+        """Ids as unsigned 32-bit integers; none for empty texts and those that a tokenizer changes."""
+        split = [t.split(" ") if self.by_word and not _UNEVEN.search(t) else None for t in texts]
+        if len(self.known[0]) > REMEMBERED:
+            self.known, self.changed = ({}, {}), set()
+        first, second = self.known
+        fresh = list({word for words in split if words for word in words if word not in first})
+        for word, (a, b, changed) in zip(fresh, self._ids(fresh)):
+            first[word], second[word] = a, b
+            if changed:
+                self.changed.add(word)
+        out: tuple[list[bytes], list[bytes]] = [], []
+        for text, words in zip(texts, split):
+            if words is None:
+                a, b, changed = next(self._ids([text]))
+            else:
+                a, b = b"".join(map(first.__getitem__, words)), b"".join(map(second.__getitem__, words))
+                changed = not self.changed.isdisjoint(words)
+            out[0].append(b"" if changed or not text else a)
+            out[1].append(b"" if changed or not text else b)
+        return out
+
+
+def tokenizer_pair(byte_level: str, pieces: bytes) -> TokenizerPair:
+    """This worker's pair, kept between tasks."""
     kept = vars(sys.modules.setdefault("_shopstar_aligned", types.ModuleType("_shopstar_aligned")))
     key = f"t{hash(byte_level)}{hash(pieces)}"
     if key not in kept:
-        kept[key] = ByteTokenizer(byte_level), PieceTokenizer(pieces)
+        kept[key] = TokenizerPair(byte_level, pieces)
     return kept[key]
 
 
 def galloped(ends: np.ndarray, among: np.ndarray) -> np.ndarray:
-    """For each of the rising ``ends``, the first place in ``among`` that is not below it; the last ends are equal."""
-    found = np.empty(len(ends), np.int64)
-    start, last = 0, len(among) - 1
-    for k in range(0, len(ends), CHUNK):
-        wanted = ends[k : k + CHUNK]
-        low, high, step = np.full(len(wanted), start), np.full(len(wanted), start), 1
-        while (beyond := among[high] < wanted).any():
-            low = np.where(beyond, high + 1, low)
-            high = np.where(beyond, np.minimum(high + step, last), high)
-            step *= 2
-        while (low < high).any():
-            middle = (low + high) >> 1
-            below = among[middle] < wanted
-            low, high = np.where(below, middle + 1, low), np.where(below, high, middle)
-        found[k : k + CHUNK] = low
-        start = low[-1]
-    return found
+    """For each of the rising ``ends``, the first place in ``among`` that is not below it; the last ends are equal.
+
+    Every ``STRIDE``-th end is looked for first; those after it start from where it was found.
+    """
+    if len(ends) > STRIDE:
+        low = np.repeat(galloped(ends[::STRIDE], among), STRIDE)[: len(ends)]
+    else:
+        low = np.zeros(len(ends), np.int64)
+    high, step, last = low, 1, len(among) - 1
+    while (beyond := among[high] < ends).any():
+        low = np.where(beyond, high + 1, low)
+        high = np.where(beyond, np.minimum(high + step, last), high)
+        step *= 2
+    while (low < high).any():
+        middle = (low + high) >> 1
+        below = among[middle] < ends
+        low, high = np.where(below, middle + 1, low), np.where(below, high, middle)
+    return low
 
 
 def common_cuts(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -134,11 +162,11 @@ def common_cuts(a_ends: np.ndarray, b_ends: np.ndarray) -> tuple[np.ndarray, np.
     return common + 1, at[common] + 1
 
 
-def _parts(batch: pa.RecordBatch, sizes: np.ndarray, most: int) -> Iterator[pa.RecordBatch]:
-    """Consecutive rows of the batch, of at most ``most`` in size together unless one row has more."""
+def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows of the batch, of ``CHARACTERS`` together at most unless one text has more."""
     start, size = 0, 0
-    for i, n in enumerate(sizes.tolist()):
-        if size + n > most and i > start:
+    for i, n in enumerate(pc.fill_null(pc.utf8_length(batch["text"]), 0).to_pylist()):
+        if size + n > CHARACTERS and i > start:
             yield batch.slice(start, i - start)
             start, size = i, 0
         size += n
@@ -152,22 +180,14 @@ def _lists(counts: np.ndarray, values: np.ndarray, kind: pa.DataType) -> pa.List
 
 def _aligned(byte_level: str, model: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first, second = tokenizers(byte_level, model)
-        lengths = [np.array([len(b) for b in t.bytes]) for t in (first, second)]
+        pair = tokenizer_pair(byte_level, model)
         for batch in batches:
-            sizes = pc.fill_null(pc.utf8_length(batch["text"]), 0).to_numpy(zero_copy_only=False)
-            for part in _parts(batch, sizes, CHARACTERS):
-                texts = [t or "" for t in part["text"].to_pylist()]
-                encoded = first.encode(texts), second.encode(texts)
-                for i, text in enumerate(texts):
-                    whole = f" {text}".encode("utf-8", "surrogatepass")
-                    for ids, t in zip(encoded, (first, second)):
-                        if b"".join(map(t.bytes.__getitem__, np.frombuffer(ids[i], "<u4").tolist())) != whole:
-                            encoded[0][i] = encoded[1][i] = b""
+            for part in _parts(batch):
+                encoded = pair.encode([t or "" for t in part["text"].to_pylist()])
                 counts = [np.array([len(x) // 4 for x in ids]) for ids in encoded]
                 ids = [np.frombuffer(b"".join(x), "<u4") for x in encoded]
                 # Texts end at the same byte on both sides, so those of a part can stand one after the other.
-                cuts = common_cuts(*(np.cumsum(n[i]) for n, i in zip(lengths, ids)))
+                cuts = common_cuts(*(np.cumsum(n[i]) for n, i in zip(pair.sizes, ids)))
                 groups = np.diff(np.searchsorted(cuts[0], np.cumsum(counts[0]), "right"), prepend=0)
                 starts = [np.repeat(np.cumsum(n) - n, groups) for n in counts]
                 yield pa.RecordBatch.from_pydict({
@@ -244,34 +264,32 @@ def _digests(a: np.ndarray, b: np.ndarray, n_a: np.ndarray, n_b: np.ndarray, tok
     ]
 
 
-def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _linked(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each text's links, as places in a list of the id pairs of its block; the block's first row holds the list."""
-    for batch in batches:
-        sizes = pc.list_value_length(batch["a_ids"]).to_numpy()
-        for part in _parts(batch, sizes, TOKENS):
-            a, b = (part[c].flatten().to_numpy() for c in ("a_ids", "b_ids"))
-            tokens_a, tokens_b, groups = (pc.list_value_length(part[c]).to_numpy() for c in ("a_ids", "b_ids", "a_cuts"))
-            n_a, n_b = _group_sizes(part["a_cuts"]), _group_sizes(part["b_cuts"])
-            group, pair, times = linked_ids(a, b, n_a, n_b)
-            pairs, at = np.unique(pair, return_inverse=True)
-            text = np.repeat(np.arange(part.num_rows), groups)[group]
-            held, which = np.unique(text * max(1, len(pairs)) + at, return_inverse=True)
-            times = np.bincount(which, times, len(held)).astype(np.int64)
-            text, at = np.divmod(held, max(1, len(pairs)))
-            per_text = np.bincount(text, minlength=part.num_rows)
-            rest = [None] * (part.num_rows - 1)
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": part["doc_id"],
-                "n_a": tokens_a.astype(np.int64),
-                "n_b": tokens_b.astype(np.int64),
-                "n_groups": groups.astype(np.int64),
-                "groups_sha256": _digests(a, b, n_a, n_b, tokens_a + tokens_b),
-                "block": np.full(part.num_rows, int.from_bytes(os.urandom(8), "little", signed=True)),
-                "places": _lists(per_text, at, pa.int32()),
-                "times": _lists(per_text, times, pa.int64()),
-                "pairs": pa.array([pairs, *rest], pa.list_(pa.int64())),
-                "texts": pa.array([np.bincount(at, minlength=len(pairs)), *rest], pa.list_(pa.int64())),
-            })
+    for part in parts:
+        a, b = (part[c].flatten().to_numpy() for c in ("a_ids", "b_ids"))
+        tokens_a, tokens_b, groups = (pc.list_value_length(part[c]).to_numpy() for c in ("a_ids", "b_ids", "a_cuts"))
+        n_a, n_b = _group_sizes(part["a_cuts"]), _group_sizes(part["b_cuts"])
+        group, pair, times = linked_ids(a, b, n_a, n_b)
+        pairs, at = np.unique(pair, return_inverse=True)
+        text = np.repeat(np.arange(part.num_rows), groups)[group]
+        held, which = np.unique(text * max(1, len(pairs)) + at, return_inverse=True)
+        times = np.bincount(which, times, len(held)).astype(np.int64)
+        text, at = np.divmod(held, max(1, len(pairs)))
+        per_text = np.bincount(text, minlength=part.num_rows)
+        rest = [None] * (part.num_rows - 1)
+        yield pa.RecordBatch.from_pydict({
+            "doc_id": part["doc_id"],
+            "n_a": tokens_a.astype(np.int64),
+            "n_b": tokens_b.astype(np.int64),
+            "n_groups": groups.astype(np.int64),
+            "groups_sha256": _digests(a, b, n_a, n_b, tokens_a + tokens_b),
+            "block": np.full(part.num_rows, int.from_bytes(os.urandom(8), "little", signed=True)),
+            "places": _lists(per_text, at, pa.int32()),
+            "times": _lists(per_text, times, pa.int64()),
+            "pairs": pa.array([pairs, *rest], pa.list_(pa.int64())),
+            "texts": pa.array([np.bincount(at, minlength=len(pairs)), *rest], pa.list_(pa.int64())),
+        })
 
 
 def _counted(texts: pa.Table, pairs: pa.Table) -> pa.Table:
@@ -297,8 +315,8 @@ def _counted(texts: pa.Table, pairs: pa.Table) -> pa.Table:
     })
 
 
-def link_statistics(aligned: DataFrame) -> DataFrame:
-    """One row per text of :func:`aligned_tokens`: how its links compare with the corpus's.
+def link_statistics(docs: DataFrame, byte_level: str, pieces: bytes) -> DataFrame:
+    """One row per text: how the links of its :func:`aligned_tokens` compare with the corpus's.
 
     An id pair's count is the number of texts that hold it linked.  ``n_links`` counts
     the text's links, ``n_best`` those whose count is the highest of their first id,
@@ -308,10 +326,11 @@ def link_statistics(aligned: DataFrame) -> DataFrame:
     Texts are taken in blocks.  A block lists the pairs it holds, gets their counts by a
     join, and hands them to its texts, so no list of all pairs is ever in one place.
     """
-    kind = aligned.schema["doc_id"].dataType.simpleString()
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    align = _aligned(byte_level, pieces)
     linked = staged(
-        aligned.mapInArrow(
-            _linked,
+        docs.select("doc_id", "text").mapInArrow(
+            lambda batches: _linked(align(batches)),
             f"doc_id {kind}, n_a long, n_b long, n_groups long, groups_sha256 string, block long, places array<int>, "
             "times array<long>, pairs array<long>, texts array<long>",
         ),
@@ -334,4 +353,4 @@ def document_alignments(spark: SparkSession, base_dir: str) -> DataFrame:
     """How a byte-level and a sentence-piece tokenizer's tokens correspond in every document."""
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
         pieces = f.read()
-    return link_statistics(aligned_tokens(documents(spark, base_dir), tokenizer_file("byte_bpe_50k.json"), pieces))
+    return link_statistics(documents(spark, base_dir), tokenizer_file("byte_bpe_50k.json"), pieces)

@@ -76,7 +76,7 @@ def text_rows(seed, n=120):
 
 
 def got(spark, rows, contents):
-    found = link_statistics(aligned_tokens(spark.createDataFrame(rows, SCHEMA), *contents)).collect()
+    found = link_statistics(spark.createDataFrame(rows, SCHEMA), *contents).collect()
     assert len(found) == len(rows)
     return {r[0]: tuple(r)[1:] for r in found}
 
@@ -87,12 +87,20 @@ def test_equals_direct_comparison(spark, contents):
 
 
 def test_equals_direct_comparison_in_small_blocks(spark, contents, monkeypatch):
-    for name, value in (("CHARACTERS", 200), ("TOKENS", 90), ("CHUNK", 4), ("MANY", 3), ("REMEMBERED", 20)):
+    for name, value in (("CHARACTERS", 200), ("STRIDE", 3), ("MANY", 3), ("REMEMBERED", 20)):
         monkeypatch.setattr(alignment, name, value)
     rows = text_rows(2)
     assert got(spark, rows, contents) == direct(rows, contents)
 
 
+def test_groups_cover_all_tokens(spark, contents):
+    rows = aligned_tokens(spark.createDataFrame(text_rows(3), SCHEMA), *contents).collect()
+    want = direct(text_rows(3), contents)
+    for r in rows:
+        assert (len(r.a_ids), len(r.b_ids), len(r.a_cuts)) == want[r.doc_id][:3] and len(r.a_cuts) == len(r.b_cuts)
+        assert [*r.a_cuts[-1:], *r.b_cuts[-1:]] == ([len(r.a_ids), len(r.b_ids)] if r.a_ids else [])
+
+
 def test_common_cuts_of_random_lists():
     rng = np.random.default_rng(4)
     for _ in range(200):
@@ -104,5 +112,5 @@ def test_common_cuts_of_random_lists():
 def test_empty_table_repeated_rows_and_other_columns(spark, contents):
     assert got(spark, [], contents) == {}
     docs = spark.createDataFrame([(1, "Twice."), (1, "Twice.")], SCHEMA).selectExpr("*", "3 as block", "4 as a_ids", "5 as pairs")
-    rows = link_statistics(aligned_tokens(docs, *contents)).collect()
+    rows = link_statistics(docs, *contents).collect()
     assert len(rows) == 2 and rows[0] == rows[1] and rows[0].count_sum == 2 * rows[0].n_links
