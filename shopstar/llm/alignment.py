@@ -34,9 +34,9 @@ from shopstar.llm.tokens import tokenizer_file
 ship_with_udfs(__name__)
 
 #: Words that a worker remembers before it starts afresh.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
 #: Characters aligned at a time, unless one text has more.
-CHARACTERS = 2_500_000
+CHARACTERS = 1_000_000
 #: Token ends that are looked for from one place.
 STRIDE = 32
 #: Links of a group beyond which its repeated tokens are counted before they are linked.
