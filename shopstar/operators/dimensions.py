@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstar.functions.dates import month_name, weekday_name
+from shopstar.session import checkpoint_root
 
 DATE_COLUMNS = ["date_id", "date_year", "date_month", "date_monthname", "date_day", "date_dayname"]
 SKU_COLUMNS = ["sku_id", "sku_name", "sku_brand", "item_id"]
@@ -89,7 +90,8 @@ def incomplete_products(sheet: DataFrame) -> DataFrame:
 
 
 def complete_products(sheet: DataFrame) -> DataFrame:
-    return sheet.where(~_any([F.col(c).isNull() for c in SHEET_REQUIRED]))
+    """Rows with every required cell filled; columns that the sheet does not bring are not checked."""
+    return sheet.where(~_any([F.col(c).isNull() for c in SHEET_REQUIRED if c in sheet.columns]))
 
 
 def overlong_products(sheet: DataFrame) -> DataFrame:
@@ -132,6 +134,7 @@ class SkuLoad:
     """
 
     def __init__(self, sheet: DataFrame, existing: DataFrame):
+        checkpoint_root(sheet.sparkSession)
         existing = existing.select(*SKU_COLUMNS)
         runs = product_runs(sheet)
         rows = (
@@ -154,18 +157,9 @@ class SkuLoad:
             repeated.join(carriers, "sku_id")
             .groupBy("run", "file_name", "sku_id", "copies")
             .agg(F.collect_set(earlier).alias("earlier_runs"))
-            .cache()
+            .checkpoint()
         )
-        # Decide runs in order: a run fails when one of its repeated keys was
-        # not added by any earlier successful run.  Only run numbers reach the driver.
-        suspect = [r["run"] for r in blockers.select("run").distinct().orderBy("run").collect()]
-        failed: list[int] = []
-        for run in suspect:
-            still_new = blockers.where(F.col("run") == run).where(
-                F.size(F.array_except(F.col("earlier_runs"), _int_array(failed))) == 0
-            )
-            if still_new.limit(1).count() > 0:
-                failed.append(run)
+        failed = self._failed_runs(blockers)
         self.failed_runs = failed
         failed_arr = _int_array(failed)
         self.duplicates = blockers.where(
@@ -179,6 +173,27 @@ class SkuLoad:
         self.new_rows = first.select("sku_id", "w.sku_name", "w.sku_brand", "w.item_id")
         self.dimension = existing.unionByName(self.new_rows)
 
+    @staticmethod
+    def _failed_runs(blockers: DataFrame) -> list[int]:
+        """The runs that add nothing: one of their repeated keys was added by no earlier run.
+
+        Each round settles every run that hangs on settled ones alone, so there are as
+        many rounds as failures that follow from each other, not as many as files.  Only
+        run numbers reach the driver.
+        """
+        failed: list[int] = []
+        open_runs = [r["run"] for r in blockers.select("run").distinct().collect()]
+        while open_runs:
+            added = F.size(F.array_except("earlier_runs", _int_array(failed + open_runs))) > 0
+            still_new = F.size(F.array_except("earlier_runs", _int_array(failed))) == 0
+            fates = blockers.where(F.col("run").isin(open_runs)).groupBy("run").agg(
+                F.max(still_new).alias("fails"), F.min(added).alias("succeeds")
+            ).collect()
+            settled = [r["run"] for r in fates if r["fails"] or r["succeeds"]]
+            failed += [r["run"] for r in fates if r["fails"]]
+            open_runs = [r for r in open_runs if r not in settled]
+        return sorted(failed)
+
 
 def _int_array(values: list[int]) -> Column:
     return F.array(*[F.lit(v) for v in values]).cast("array<int>")

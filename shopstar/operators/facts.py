@@ -26,13 +26,19 @@ task: AQE's skew-join handling splits its lines over several tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopstar.functions.numeric import ratio_round_half_away
+from shopstar.functions.numeric import exact_div, ratio_round_half_away
 from shopstar.operators.conform import LINE_KEY, ORDER_KEY
 
 SMALLINT_MIN, SMALLINT_MAX = -32768, 32767
+INT_MIN, INT_MAX = -(2**31), 2**31 - 1
+
+
+def _int(amount: Column) -> Column:
+    """A long as INT, or null when it does not fit."""
+    return F.when(amount.between(INT_MIN, INT_MAX), amount.cast("int"))
 
 
 def order_amounts(lines: DataFrame) -> DataFrame:
@@ -67,15 +73,15 @@ def order_amounts(lines: DataFrame) -> DataFrame:
 
 
 def order_promotion(lines: DataFrame) -> DataFrame:
-    """Inferred integer promotion per order key (may be negative)."""
-    return order_amounts(lines).select(*ORDER_KEY, F.col("promotion").cast("int").alias("promotion"))
+    """Inferred integer promotion per order key (may be negative; null beyond INT)."""
+    return order_amounts(lines).select(*ORDER_KEY, _int(F.col("promotion")).alias("promotion"))
 
 
 def total_by_order(lines: DataFrame) -> DataFrame:
     """The order fact: one row per order key over all lines, paid or not.
 
-    ``quantity`` and ``return_q`` are SMALLINT; a sum outside that range is
-    stored as null and reported by :func:`smallint_overflows`.
+    ``sales`` is INT, ``quantity`` and ``return_q`` are SMALLINT; a sum outside
+    that range is stored as null and reported by :func:`overflows`.
     """
     a = order_amounts(lines)
 
@@ -84,7 +90,7 @@ def total_by_order(lines: DataFrame) -> DataFrame:
 
     return a.select(
         *ORDER_KEY,
-        F.col("sales").cast("int").alias("sales"),
+        _int(F.col("sales")).alias("sales"),
         small("quantity"),
         small("return_q"),
         "net_sales",
@@ -94,13 +100,9 @@ def total_by_order(lines: DataFrame) -> DataFrame:
     )
 
 
-def smallint_overflows(lines: DataFrame) -> DataFrame:
-    """Order keys whose summed quantity or return_q does not fit SMALLINT."""
-    a = lines.groupBy(*ORDER_KEY).agg(F.sum("quantity").alias("quantity"), F.sum("return_q").alias("return_q"))
-    return a.where(
-        ~F.col("quantity").between(SMALLINT_MIN, SMALLINT_MAX)
-        | ~F.col("return_q").between(SMALLINT_MIN, SMALLINT_MAX)
-    )
+def overflows(fact: DataFrame) -> DataFrame:
+    """Rows of either fact with an amount that its column cannot hold, and which is therefore null."""
+    return fact.where(F.col("sales").isNull() | F.col("quantity").isNull() | F.col("return_q").isNull())
 
 
 def enrich_paid_lines(lines: DataFrame) -> DataFrame:
@@ -134,7 +136,7 @@ def sales_by_sku(lines: DataFrame, deduct: str = "order", gross: bool = False) -
         net = F.col("sales") - ratio_round_half_away(p, n)
     return e.select(
         *LINE_KEY,
-        net.cast("int").alias("sales"),
+        _int(net).alias("sales"),
         "quantity",
         "return_q",
         (p.cast("double") / n.cast("double")).alias("promotion"),
@@ -142,12 +144,34 @@ def sales_by_sku(lines: DataFrame, deduct: str = "order", gross: bool = False) -
     )
 
 
+def net_sales_by_line(lines: DataFrame) -> DataFrame:
+    """What each paid line earned once its order's promotion is shared out in whole units.
+
+    The paid lines of an order key share the promotion equally.  What does not divide
+    goes, one unit each, to the lines with the smallest ``sku_id``, so the shares differ
+    by one at most and add up to the promotion exactly, also when it is negative.
+    """
+    promo = order_amounts(lines).select(*ORDER_KEY, F.col("promotion").alias("order_promotion"))
+    paid = lines.where(F.col("total") > 0)
+    per_order = paid.groupBy(*ORDER_KEY).agg(F.count(F.lit(1)).alias("paid_lines")).join(promo, ORDER_KEY)
+    rank = F.row_number().over(Window.partitionBy(*ORDER_KEY).orderBy("sku_id"))
+    p, n = F.col("order_promotion"), F.col("paid_lines")
+    left_over = F.abs(p) % n
+    share = F.signum(p).cast("long") * (exact_div(F.abs(p), n) + (F.col("rank") <= left_over).cast("long"))
+    return paid.withColumn("rank", rank).join(per_order, ORDER_KEY).select(
+        *LINE_KEY,
+        F.col("sales").alias("gross_sales"),
+        _int(share).alias("promotion_share"),
+        _int(F.col("sales") - share).alias("net_sales"),
+    )
+
+
 def sales_by_sku_with_gross(lines: DataFrame) -> DataFrame:
     """Line fact rows (deduct="order") with the gross line sales and integer P."""
     e = enrich_paid_lines(lines)
     return e.select(
         *LINE_KEY,
         F.col("sales").alias("gross_sales"),
-        F.col("order_promotion").cast("int").alias("order_promotion"),
-        (F.col("sales") - F.col("order_promotion")).cast("int").alias("sales"),
+        _int(F.col("order_promotion")).alias("order_promotion"),
+        _int(F.col("sales") - F.col("order_promotion")).alias("sales"),
     )

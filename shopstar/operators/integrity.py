@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -30,11 +30,10 @@ def primary_key_violations(df: DataFrame, key: list[str]) -> DataFrame:
     )
 
 
-def orphans(fact: DataFrame, checks: dict[str, tuple[DataFrame, str, str]]) -> DataFrame:
-    """Fact rows failing at least one foreign key.
+def with_orphan_flags(fact: DataFrame, checks: dict[str, tuple[DataFrame, str, str]]) -> DataFrame:
+    """The fact with a boolean for each foreign key: whether its dimension lacks the row's value.
 
-    ``checks`` maps a flag name to ``(dimension, fact_column, dim_column)``;
-    the output has the fact's columns plus one boolean per flag.
+    ``checks`` maps a flag name to ``(dimension, fact_column, dim_column)``.
     """
     out = fact
     for flag, (dim, fact_col, dim_col) in checks.items():
@@ -42,17 +41,16 @@ def orphans(fact: DataFrame, checks: dict[str, tuple[DataFrame, str, str]]) -> D
         keys = keys.withColumn(f"__hit_{flag}", F.lit(True))
         out = out.join(keys, out[fact_col] == keys[f"__k_{flag}"], "left").drop(f"__k_{flag}")
         out = out.withColumn(flag, F.col(f"__hit_{flag}").isNull()).drop(f"__hit_{flag}")
-    flags = list(checks)
-    return out.where(reduce(lambda a, b: a | b, [F.col(f) for f in flags]))
+    return out
+
 
+def any_of(flags: list[str]) -> Column:
+    return reduce(lambda a, b: a | b, [F.col(f) for f in flags])
 
-def split_orphans(fact: DataFrame, checks: dict[str, tuple[DataFrame, str, str]]) -> tuple[DataFrame, DataFrame]:
-    """``(kept, rejected)``: rows whose every foreign key resolves, and the others."""
-    kept = fact
-    for _, (dim, fact_col, dim_col) in checks.items():
-        keys = dim.select(F.col(dim_col).alias(fact_col)).distinct()
-        kept = kept.join(keys, fact_col, "left_semi")
-    return kept, orphans(fact, checks)
+
+def orphans(fact: DataFrame, checks: dict[str, tuple[DataFrame, str, str]]) -> DataFrame:
+    """Fact rows failing at least one foreign key, with a boolean for each of them."""
+    return with_orphan_flags(fact, checks).where(any_of(list(checks)))
 
 
 def per_column_guard(batch: DataFrame, target: DataFrame, columns: list[str]) -> DataFrame:

@@ -73,6 +73,36 @@ def latest_capture_posts(pages: DataFrame) -> DataFrame:
     return posts.select("url", *POST_COLUMNS)
 
 
+def sightings(pages: DataFrame) -> DataFrame:
+    """What the pages show of each post (author and caption): first and last capture, and distinct pages.
+
+    ``first`` is the earliest sighting, by capture time, page and place on the page.
+    Sightings of other pages can be merged in any order by :func:`merged_sightings`.
+    """
+    found = explode_posts(with_posts(pages.select("page_id", "captured_at", "html")), keep=["page_id", "captured_at"])
+    per_page = found.groupBy("author", "caption", "page_id").agg(
+        F.min(F.struct("captured_at", "page_id", "post_idx", "created_text")).alias("first")
+    )
+    return per_page.groupBy("author", "caption").agg(
+        F.min("first").alias("first"), F.max("first.captured_at").alias("last_captured_at"), F.count(F.lit(1)).alias("pages")
+    )
+
+
+def merged_sightings(one: DataFrame, other: DataFrame) -> DataFrame:
+    """Sightings of two sets of pages that have no page in common."""
+    return one.unionByName(other).groupBy("author", "caption").agg(
+        F.min("first").alias("first"), F.max("last_captured_at").alias("last_captured_at"), F.sum("pages").alias("pages")
+    )
+
+
+def archived_posts(found: DataFrame) -> DataFrame:
+    """One row per post ever seen; its creation label is the one of its earliest capture."""
+    return found.select(
+        "author", "caption", F.col("first.created_text").alias("created_text"), "pages",
+        F.col("first.captured_at").alias("first_captured_at"), "last_captured_at",
+    )
+
+
 def author_post_counts(latest_posts: DataFrame) -> DataFrame:
     return latest_posts.groupBy("author").agg(
         F.count(F.lit(1)).alias("posts"), F.countDistinct("url").alias("pages")

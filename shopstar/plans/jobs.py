@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from shopstar.functions.created_date import created_date, created_kind
 from shopstar.functions.dates import utc_date, utc_instant, utc_wall_clock
-from shopstar.operators import (baskets, conform, dimensions, facts, integrity, mentions, models, posts, reports,
-                                similarity, sketches)
+from shopstar.operators import (baskets, changes, conform, dimensions, facts, integrity, mentions, models, posts, reports,
+                                similarity, sketches, versions)
 from shopstar.operators.conform import LINE_KEY, ORDER_KEY
 from shopstar.plans import exports, pipelines, workbook
 from shopstar.plans.mart import Mart
@@ -94,6 +94,11 @@ def load_dim_sku(spark: SparkSession, base_dir: str) -> DataFrame:
     return table
 
 
+def dim_sku_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every version of each product with the time it was valid, kept as a stored table."""
+    return pipelines.load_dim_sku_history(_mart(spark, "sku-history"), read_table(spark, base_dir, "product_sheet"))
+
+
 def incomplete_products(spark: SparkSession, base_dir: str) -> DataFrame:
     """Product sheet rows the dimension load drops because a cell is blank, with the blank columns."""
     return dimensions.incomplete_products(read_table(spark, base_dir, "product_sheet"))
@@ -145,9 +150,13 @@ def load_total_by_order(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sales_mart_refresh(spark: SparkSession, base_dir: str, year: int = CALENDAR_YEAR) -> DataFrame:
     """The nightly run: dimensions, then both facts, orphans set aside."""
+    return _refreshed(spark, base_dir, _mart(spark, "refresh"), year)
+
+
+def _refreshed(spark: SparkSession, base_dir: str, mart: Mart, year: int = CALENDAR_YEAR) -> DataFrame:
     return pipelines.refresh(
         spark,
-        _mart(spark, "refresh"),
+        mart,
         read_table(spark, base_dir, "order_lines"),
         read_table(spark, base_dir, "product_sheet"),
         read_table(spark, base_dir, "sku_dimension"),
@@ -156,6 +165,41 @@ def sales_mart_refresh(spark: SparkSession, base_dir: str, year: int = CALENDAR_
     )
 
 
+def sales_mart_backfill(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The mart's history: one refresh per quarter on one lasting mart, with each table's row counts."""
+    return pipelines.backfill(
+        spark,
+        _mart(spark, "backfill"),
+        read_table(spark, base_dir, "order_lines"),
+        read_table(spark, base_dir, "product_sheet"),
+        read_table(spark, base_dir, "sku_dimension"),
+        read_table(spark, base_dir, "date_dimension"),
+    )
+
+
+def sales_by_sku_change_feed(spark: SparkSession, base_dir: str, since: dt.datetime = INCREMENTAL_SPLIT) -> DataFrame:
+    """What changed in the line fact since the exports before ``since``, applied to a stored copy of the old fact."""
+    rows = read_table(spark, base_dir, "order_lines")
+    checkpoint_root(spark)
+    earlier = conform.conformed_lines(rows.where(F.col("exported_at") < utc_instant(since))).checkpoint()
+    mart = _mart(spark, "sales-changes")
+    copy = mart.create_if_absent("sales_by_sku", facts.sales_by_sku(earlier))
+    feed = mart.overwrite(changes.change_feed(copy, _line_facts(spark, base_dir), LINE_KEY), "sales_by_sku_changes")
+    pipelines.apply_changes(mart, "sales_by_sku", feed, LINE_KEY)
+    return feed
+
+
+def net_sales_by_line(spark: SparkSession, base_dir: str) -> DataFrame:
+    """What each paid line earned, its order's promotion shared out in whole units."""
+    return facts.net_sales_by_line(reused_lines(spark, base_dir))
+
+
+def sales_with_product_versions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Line-fact rows with the product as it was on the order day."""
+    found = versions.product_versions(read_table(spark, base_dir, "product_sheet"))
+    return versions.sales_with_versions(_line_facts(spark, base_dir), found)
+
+
 def fact_orphans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Line-fact rows whose date or SKU has no row in the given dimensions."""
     fact = _line_facts(spark, base_dir)
@@ -271,6 +315,11 @@ def latest_capture_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     return posts.latest_capture_posts(_pages(spark, base_dir))
 
 
+def post_archive(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every post ever captured, with when it was first and last seen, kept as a stored table."""
+    return pipelines.archive_posts(_mart(spark, "post-archive"), _pages(spark, base_dir))
+
+
 def author_post_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Posts and distinct search pages per author over the latest captures."""
     return posts.author_post_counts(latest_capture_posts(spark, base_dir))
@@ -526,9 +575,21 @@ def csv_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
                                   new_run_dir(spark, "csv-round-trip"))
 
 
+def _warehouse(spark: SparkSession) -> str:
+    location = new_run_dir(spark, "warehouse")
+    return exports.create_warehouse(spark, "shop_warehouse_" + location.rsplit("-", 1)[-1], location)
+
+
 def _exported_dimension(spark: SparkSession, base_dir: str) -> exports.WarehouseLoad:
     dim = load_dim_sku(spark, base_dir)
-    return exports.export_to_warehouse(spark, dim, Mart(spark, new_run_dir(spark, "warehouse")), "dim_sku")
+    return exports.export_to_warehouse(dim, _warehouse(spark), "dim_sku", new_run_dir(spark, "exchange"))
+
+
+def export_mart_to_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The warehouse's line fact after the whole star schema was copied there through CSV files."""
+    mart = _mart(spark, "exported-mart")
+    _refreshed(spark, base_dir, mart)
+    return exports.export_mart(mart, _warehouse(spark), pipelines.MART_TABLES)["sales_by_sku"].table
 
 
 def export_dim_sku_to_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -553,6 +614,13 @@ def xlsx_sheet_scan(spark: SparkSession, base_dir: str) -> DataFrame:
     return workbook.transaction_rows(read_table(spark, base_dir, "workbooks"))
 
 
+def workbook_dim_sku(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The product dimension built straight from the product sheets of the raw workbooks."""
+    rows = workbook.as_product_rows(read_table(spark, base_dir, "workbooks"))
+    table, _ = pipelines.load_dim_sku(_mart(spark, "workbook-dim-sku"), rows, read_table(spark, base_dir, "sku_dimension"))
+    return table
+
+
 def workbook_sales_by_sku(spark: SparkSession, base_dir: str) -> DataFrame:
     """The line fact built straight from the raw order workbooks."""
     rows = workbook.as_export_rows(read_table(spark, base_dir, "workbooks"))

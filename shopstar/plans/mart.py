@@ -1,29 +1,48 @@
-"""Where the mart's tables live and how they are published.
-
-A mart is a folder of Parquet tables:
-
-* dimensions (``dim_date``, ``dim_sku``) are created once, published like the
-  facts, and then only appended to; an append of already-present keys adds nothing, so a rerun
-  is harmless;
-* staging and reject tables are overwritten by each run;
-* facts are written to a fresh version folder and then published together by
-  adding one small pointer version (``_published/v=<time>``: table name ->
-  folder); readers use the newest pointer version.
-  Readers resolve facts through the pointer, so a run that stops between the
-  two fact writes leaves the previous pair visible and is simply rerun.
+"""Where the mart's tables live and how they change.
+
+A mart is a folder of Parquet tables.  A table is a list of folders, named by the
+newest manifest, a small file that lists every table's folders and columns.  A change
+writes its rows to new folders and then adds one manifest that names them, so
+
+* several tables change together or not at all, and readers never see half a change;
+* a run stopped before its manifest leaves every stored row where it was, and its
+  leftovers are never taken for a table's rows.
+
+A table may be kept in parts, for instance one a day: a change then replaces only the
+parts that it touches.  One writer at a time is assumed.  Superseded folders stay until
+the storage's own clean-up removes them; staging data goes when its run ends.
 """
 
 from __future__ import annotations
 
+import json
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from shopstar.sources.shared_files import names_in, read_text, remove_folder, write_text
+
+MANIFESTS = "_manifests"
+#: Column that tells which part of a table kept in parts a row belongs to.
+PART = "mart_part"
 
-from shopstar.sources.tables import path_exists, try_read
 
-POINTER = "_published"
+class Staging:
+    """Intermediate tables of one run, written once and read as often as needed."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self.folder = folder
+
+    def hold(self, df: DataFrame) -> DataFrame:
+        path = f"{self.folder}/{uuid.uuid4().hex[:12]}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
 
 class Mart:
@@ -34,61 +53,83 @@ class Mart:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    # ------------------------------------------------------------ reading
+
+    def tables(self) -> dict[str, dict]:
+        """Every table's ``columns`` and ``folders`` (part -> folder), by the newest manifest."""
+        manifests = [n for n in names_in(self.spark, self.path(MANIFESTS)) if n.endswith(".json")]
+        return json.loads(read_text(self.spark, self.path(f"{MANIFESTS}/{manifests[-1]}"))) if manifests else {}
+
     def exists(self, name: str) -> bool:
-        return name in self._published() or path_exists(self.spark, self.path(name))
+        return name in self.tables()
+
+    def read(self, name: str, parts: list[str] | None = None) -> DataFrame:
+        """The table's rows, or only those of the given ``parts``; parts it lacks have none."""
+        table = self.tables()[name]
+        folders = table["folders"]
+        chosen = list(folders.values()) if parts is None else [folders[p] for p in parts if p in folders]
+        schema = StructType.fromJson(table["columns"])
+        if not chosen:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*chosen)
+
+    # ------------------------------------------------------------ changing
+
+    def commit(self, replace: dict[str, DataFrame] | None = None, append: dict[str, DataFrame] | None = None,
+               replace_parts: dict[str, DataFrame] | None = None) -> None:
+        """Change several tables at once.
+
+        ``replace`` gives tables all their rows, ``append`` adds rows, and ``replace_parts``
+        replaces the parts named in the rows' column ``PART``, leaving the other parts as
+        they are.  Tables that do not exist yet are created.
+        """
+        tables = self.tables()
+        version = uuid.uuid4().hex[:12]
 
-    # ------------------------------------------------------------ plain tables
+        def written(name: str, df: DataFrame, *parts: str) -> str:
+            folder = self.path(f"{name}/{version}")
+            df.write.partitionBy(*parts).parquet(folder)
+            return folder
+
+        def columns(df: DataFrame) -> dict:
+            return df.schema.jsonValue()
+
+        for name, df in (replace or {}).items():
+            tables[name] = {"columns": columns(df), "folders": {version: written(name, df)}}
+        for name, df in (append or {}).items():
+            table = tables.setdefault(name, {"columns": columns(df), "folders": {}})
+            table["folders"][version] = written(name, df)
+        for name, df in (replace_parts or {}).items():
+            table = tables.setdefault(name, {"columns": columns(df.drop(PART)), "folders": {}})
+            folder = written(name, df.repartition(PART), PART)
+            found = [n for n in names_in(self.spark, folder) if n.startswith(f"{PART}=")]
+            table["folders"].update({n.removeprefix(f"{PART}="): f"{folder}/{n}" for n in found})
+        write_text(self.spark, self.path(f"{MANIFESTS}/{time.time_ns():020d}-{version}.json"), json.dumps(tables))
 
-    def read(self, name: str) -> DataFrame:
-        published = self._published()
-        if name in published:
-            return self.spark.read.parquet(published[name])
-        return self.spark.read.parquet(self.path(name))
+    def publish_together(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Replace all rows of several tables at once, and return what readers now see."""
+        self.commit(replace=tables)
+        return {name: self.read(name) for name in tables}
 
     def overwrite(self, df: DataFrame, name: str) -> DataFrame:
-        df.write.mode("overwrite").parquet(self.path(name))
-        return self.spark.read.parquet(self.path(name))
+        return self.publish_together({name: df})[name]
 
     def create_if_absent(self, name: str, initial: DataFrame) -> DataFrame:
-        """Create table ``name`` from ``initial`` on first use; keep it otherwise.
-
-        The table is written to a folder of its own and exists only once the pointer
-        names it, so what a stopped run leaves behind is never taken for the table.
-        """
-        if name not in self._published():
-            return self.publish_together({name: initial})[name]
-        return self.read(name)
+        """Create table ``name`` from ``initial`` on first use; keep it otherwise."""
+        return self.read(name) if self.exists(name) else self.overwrite(initial, name)
 
     def append(self, df: DataFrame, name: str) -> DataFrame:
-        df.write.mode("append").parquet(self._published().get(name, self.path(name)))
+        self.commit(append={name: df})
         return self.read(name)
 
-    # ------------------------------------------------------------ published facts
-
-    def _published(self) -> dict[str, str]:
-        pointer = try_read(self.spark, self.path(POINTER), "json")
-        if pointer is None:
-            return {}
-        latest = pointer.agg(F.max("v")).first()[0]
-        rows = pointer.where(F.col("v") == latest).collect()  # one row per fact table
-        return {r["table_name"]: r["location"] for r in rows}
-
-    def publish_together(self, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-        """Write each table to a new version folder, then switch all pointers at once."""
-        version = uuid.uuid4().hex[:12]
-        locations = {}
-        for name, df in tables.items():
-            loc = self.path(f"{name}/version={version}")
-            df.write.mode("errorifexists").parquet(loc)
-            locations[name] = loc
-        current = self._published()
-        current.update(locations)
-        pointer = self.spark.createDataFrame(sorted(current.items()), "table_name string, location string")
-        # Each pointer version is a new folder; readers take the newest complete one,
-        # so there is never a moment without a valid pointer.
-        stamp = f"{time.time_ns():020d}-{version}"
-        pointer.coalesce(1).write.mode("errorifexists").json(self.path(f"{POINTER}/v={stamp}"))
-        return {name: self.spark.read.parquet(loc) for name, loc in locations.items()}
+    @contextmanager
+    def staging(self) -> Iterator[Staging]:
+        """A place for one run's intermediate tables, which is removed when the run ends."""
+        folder = self.path(f"_staging/{uuid.uuid4().hex[:12]}")
+        try:
+            yield Staging(self.spark, folder)
+        finally:
+            remove_folder(self.spark, folder)
 
 
 def count_rows(df: DataFrame) -> int:

@@ -8,16 +8,16 @@ brought back.
 
 from __future__ import annotations
 
-import uuid
+import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopstar.operators import conform, dimensions, facts, integrity
+from shopstar.functions.dates import utc_date, utc_instant
+from shopstar.operators import changes, conform, dimensions, facts, integrity, posts, versions
 from shopstar.operators.conform import LINE_KEY, ORDER_KEY
 from shopstar.plans.mart import Mart, count_rows
-from shopstar.sources.tables import try_read
 
 
 class CheckFailed(RuntimeError):
@@ -35,65 +35,82 @@ class LoadResult:
 
 def stage_order_lines(mart: Mart, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Write conformed lines (``staging_lines``) and rejects (``staging_rejects``)."""
-    rejects = mart.overwrite(conform.quarantine(rows), "staging_rejects")
-    lines = mart.overwrite(conform.conformed_lines(rows), "staging_lines")
-    return lines, rejects
+    written = mart.publish_together(
+        {"staging_lines": conform.conformed_lines(rows), "staging_rejects": conform.quarantine(rows)}
+    )
+    return written["staging_lines"], written["staging_rejects"]
 
 
 # --------------------------------------------------------------------------- dimensions
 
+def _check_unique(name: str, df: DataFrame, key: list[str]) -> None:
+    if integrity.primary_key_violations(df, key).limit(1).count() > 0:
+        raise CheckFailed(f"{name}: primary key would break; nothing changed")
+
+
 def load_dim_date(spark: SparkSession, mart: Mart, existing: DataFrame, year: int) -> DataFrame:
     """Create ``dim_date`` from ``existing`` if absent, then append unseen days of the calendar."""
     table = mart.create_if_absent("dim_date", existing.select(*dimensions.DATE_COLUMNS))
-    added = dimensions.new_days(table, dimensions.calendar(spark, year))
-    bad = integrity.primary_key_violations(table.unionByName(added), ["date_id"])
-    if bad.limit(1).count() > 0:
-        raise CheckFailed("dim_date: primary key would break; nothing appended")
-    added = added.checkpoint()
-    if count_rows(added) > 0:
-        mart.append(added, "dim_date")
+    with mart.staging() as staging:
+        added = staging.hold(dimensions.new_days(table, dimensions.calendar(spark, year)))
+        _check_unique("dim_date", table.unionByName(added), ["date_id"])
+        if count_rows(added):
+            mart.append(added, "dim_date")
     return mart.read("dim_date")
 
 
+#: Product files that the dimension has applied.
 SKU_LOG = "dim_sku_loads"
 
 
-def visible_dim_sku(mart: Mart) -> DataFrame:
-    """The product dimension as published: first-load rows and rows of logged loads."""
-    table = mart.read("dim_sku")
-    log = try_read(mart.spark, mart.path(SKU_LOG))
-    first = table.where(F.col("load_id").isNull())
-    if log is None:
-        return first.select(*dimensions.SKU_COLUMNS)
-    logged = table.join(log.select("load_id").distinct(), "load_id", "left_semi")
-    return first.unionByName(logged).select(*dimensions.SKU_COLUMNS)
+def _pending(mart: Mart, sheet: DataFrame, log: str) -> DataFrame:
+    """Rows of files that the table's log does not list."""
+    return sheet.join(mart.read(log), "file_name", "left_anti") if mart.exists(log) else sheet
 
 
 def load_dim_sku(mart: Mart, sheet: DataFrame, existing: DataFrame) -> tuple[DataFrame, dimensions.SkuLoad]:
     """Create ``dim_sku`` if absent, quarantine overlong rows, append unseen SKUs run by run.
 
-    Product files already applied by an earlier load are skipped, so a rerun
-    adds nothing.  Appended rows carry their load's id and become visible once
-    the load is logged; rows of a load stopped before its log entry stay
-    hidden and are redone by the rerun.
+    Product files applied by an earlier load are skipped, so a rerun adds nothing.  New
+    rows, the files' log and the quarantine appear together.
+    """
+    current = mart.create_if_absent("dim_sku", existing.select(*dimensions.SKU_COLUMNS))
+    with mart.staging() as staging:
+        pending = _pending(mart, sheet, SKU_LOG)
+        load = dimensions.SkuLoad(pending, current)
+        added = staging.hold(load.new_rows)
+        _check_unique("dim_sku", current.unionByName(added), ["sku_id"])
+        mart.commit(
+            replace={"dim_sku_rejects": dimensions.overlong_products(sheet)},
+            append={"dim_sku": added, SKU_LOG: pending.select("file_name").distinct()},
+        )
+    return mart.read("dim_sku"), load
+
+
+def load_dim_sku_history(mart: Mart, sheet: DataFrame) -> DataFrame:
+    """Bring the stored product versions up to date with product files not applied before.
+
+    A file closes the open version of each SKU that it changes and opens the next.  Closed
+    versions are only ever added to; the open ones are kept apart and replaced.  Files
+    must come in export order: one exported before a file already applied is refused.
     """
-    seed = existing.select(*dimensions.SKU_COLUMNS).withColumn("load_id", F.lit(None).cast("string"))
-    mart.create_if_absent("dim_sku", seed)
-    current = visible_dim_sku(mart)
-    log = try_read(mart.spark, mart.path(SKU_LOG))
-    pending = sheet if log is None else sheet.join(log.select("file_name"), "file_name", "left_anti")
-    mart.overwrite(dimensions.overlong_products(sheet), "dim_sku_rejects")
-    load = dimensions.SkuLoad(pending, current)
-    new_rows = load.new_rows.checkpoint()
-    bad = integrity.primary_key_violations(current.unionByName(new_rows), ["sku_id"])
-    if bad.limit(1).count() > 0:
-        raise CheckFailed("dim_sku: primary key would break; nothing appended")
-    load_id = uuid.uuid4().hex
-    if count_rows(new_rows) > 0:
-        mart.append(new_rows.withColumn("load_id", F.lit(load_id)), "dim_sku")
-    applied = pending.select("file_name").distinct().withColumn("load_id", F.lit(load_id))
-    applied.write.mode("append").parquet(mart.path(SKU_LOG))
-    return visible_dim_sku(mart), load
+    log = "dim_sku_history_loads"
+    pending = _pending(mart, sheet, log)
+    files = pending.groupBy("file_name").agg(F.min("exported_at").alias("exported_at"))
+    if mart.exists(log):
+        newest = mart.read(log).agg(F.max("exported_at")).first()[0]
+        if newest and files.where(F.col("exported_at") < F.lit(newest)).limit(1).count():
+            raise CheckFailed("dim_sku_history: a product file older than those applied; nothing changed")
+    empty = versions.product_versions(sheet.limit(0))
+    open_now = mart.create_if_absent("dim_sku_open_versions", empty)
+    with mart.staging() as staging:
+        merged = staging.hold(versions.product_versions(pending, open_now))
+        still_open = F.col("valid_to").isNull()
+        mart.commit(
+            replace={"dim_sku_open_versions": merged.where(still_open)},
+            append={"dim_sku_closed_versions": merged.where(~still_open), log: files},
+        )
+    return mart.read("dim_sku_open_versions").unionByName(mart.read("dim_sku_closed_versions"))
 
 
 # --------------------------------------------------------------------------- facts
@@ -107,19 +124,20 @@ def fact_checks(
     return {
         "primary_key": integrity.primary_key_violations(fact, key),
         "foreign_key": integrity.orphans(fact, checks),
+        "overflow": facts.overflows(fact),
     }
 
 
 def load_fact(
-    mart: Mart, name: str, fact: DataFrame, key: list[str], dim_date: DataFrame, dim_sku: DataFrame | None,
-    extra_checks: dict[str, DataFrame] | None = None,
+    mart: Mart, name: str, fact: DataFrame, key: list[str], dim_date: DataFrame, dim_sku: DataFrame | None
 ) -> LoadResult:
     """Check a fact and overwrite its table only when every check passes."""
     fact = fact.checkpoint()
-    checks = {**fact_checks(fact, key, dim_date, dim_sku), **(extra_checks or {})}
+    checks = fact_checks(fact, key, dim_date, dim_sku)
     # Each check runs once: its result is written beside the table and then inspected.
-    written = {k: mart.overwrite(v, f"{name}_violations_{k}") for k, v in checks.items()}
-    failed = {k: v for k, v in written.items() if v.limit(1).count() > 0}
+    written = mart.publish_together({f"{name}_violations_{k}": v for k, v in checks.items()})
+    failed = {k: written[f"{name}_violations_{k}"] for k in checks}
+    failed = {k: v for k, v in failed.items() if v.limit(1).count() > 0}
     if failed:
         return LoadResult(fact, False, failed)
     mart.publish_together({name: fact})
@@ -133,8 +151,7 @@ def load_sales_by_sku(
 
 
 def load_total_by_order(mart: Mart, lines: DataFrame, dim_date: DataFrame) -> LoadResult:
-    return load_fact(mart, "total_by_order", facts.total_by_order(lines), ORDER_KEY, dim_date, None,
-                     {"smallint_overflow": facts.smallint_overflows(lines)})
+    return load_fact(mart, "total_by_order", facts.total_by_order(lines), ORDER_KEY, dim_date, None)
 
 
 def append_new_facts(mart: Mart, name: str, existing: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
@@ -150,7 +167,17 @@ def append_new_facts(mart: Mart, name: str, existing: DataFrame, batch: DataFram
     return new
 
 
-# --------------------------------------------------------------------------- nightly refresh
+def apply_changes(mart: Mart, name: str, found: DataFrame, key: list[str]) -> DataFrame:
+    """Bring a stored copy of a table up to date with a change feed; doing it again alters nothing."""
+    return mart.overwrite(changes.changed(mart.read(name), found, key), name)
+
+
+# --------------------------------------------------------------------------- the whole mart
+
+RUN_LOG = "refresh_runs"
+RUN_COLUMNS = "run_quarter date, table_name string, rows_before long, rows_after long, rows_rejected long"
+MART_TABLES = ["dim_date", "dim_sku", "sales_by_sku", "total_by_order"]
+
 
 def refresh(
     spark: SparkSession,
@@ -160,41 +187,90 @@ def refresh(
     sku_existing: DataFrame,
     date_existing: DataFrame,
     year: int,
+    run_quarter: dt.date | None = None,
 ) -> DataFrame:
-    """Dimensions, then both facts; orphans set aside; both facts published together.
+    """Dimensions, then both facts, checked and changed together; returns the run's row counts.
 
-    Every step is idempotent (dimension appends add only unseen keys, staging
-    and rejects are overwritten, facts are versioned and published by one
-    pointer switch), so a run stopped at any point is finished by rerunning it.
+    Fact rows without a day or product in the new dimensions are set aside in
+    ``<fact>_rejects`` instead of failing the run, and amounts that a column cannot hold
+    are null there and listed in ``<fact>_overflows``.  All tables change in one step at
+    the end, so a run stopped at any point has changed nothing and is simply run again.
+    Intermediate tables go when the run ends.
     """
-    dim_date = load_dim_date(spark, mart, date_existing, year)
-    dim_sku, _ = load_dim_sku(mart, product_sheet, sku_existing)
-    lines, _ = stage_order_lines(mart, order_rows)
-
-    line_fact = facts.sales_by_sku(lines).checkpoint()
-    order_fact = facts.total_by_order(lines).checkpoint()
-    line_checks = {
-        "missing_date": (dim_date, "order_date", "date_id"),
-        "missing_sku": (dim_sku, "sku_id", "sku_id"),
-    }
-    order_checks = {"missing_date": (dim_date, "order_date", "date_id")}
-    line_kept, line_rejected = integrity.split_orphans(line_fact, line_checks)
-    order_kept, order_rejected = integrity.split_orphans(order_fact, order_checks)
-
-    for name, df, key in (("sales_by_sku", line_kept, LINE_KEY), ("total_by_order", order_kept, ORDER_KEY)):
-        if integrity.primary_key_violations(df, key).limit(1).count() > 0:
-            raise CheckFailed(f"{name}: primary key violated; nothing published")
-    if facts.smallint_overflows(lines).limit(1).count() > 0:
-        raise CheckFailed("total_by_order: quantity sum outside SMALLINT; nothing published")
-
-    line_rej = mart.overwrite(line_rejected, "sales_by_sku_rejects")
-    order_rej = mart.overwrite(order_rejected, "total_by_order_rejects")
-    written = mart.publish_together({"sales_by_sku": line_kept, "total_by_order": order_kept})
-
-    summary = [
-        ("dim_date", count_rows(mart.read("dim_date")), 0),
-        ("dim_sku", count_rows(visible_dim_sku(mart)), 0),
-        ("sales_by_sku", count_rows(written["sales_by_sku"]), count_rows(line_rej)),
-        ("total_by_order", count_rows(written["total_by_order"]), count_rows(order_rej)),
-    ]
-    return spark.createDataFrame(summary, "table_name string, rows_written bigint, rows_rejected bigint")
+    dim_date = mart.create_if_absent("dim_date", date_existing.select(*dimensions.DATE_COLUMNS))
+    dim_sku = mart.create_if_absent("dim_sku", sku_existing.select(*dimensions.SKU_COLUMNS))
+    with mart.staging() as staging:
+        days = staging.hold(dimensions.new_days(dim_date, dimensions.calendar(spark, year)))
+        pending = _pending(mart, product_sheet, SKU_LOG)
+        skus = staging.hold(dimensions.SkuLoad(pending, dim_sku).new_rows)
+        new_dates, new_skus = dim_date.unionByName(days), dim_sku.unionByName(skus)
+        lines = staging.hold(conform.conformed_lines(order_rows))
+
+        date_check = {"missing_date": (new_dates, "order_date", "date_id")}
+        sku_check = {"missing_sku": (new_skus, "sku_id", "sku_id")}
+        built = {
+            "sales_by_sku": (facts.sales_by_sku(lines), LINE_KEY, date_check | sku_check),
+            "total_by_order": (facts.total_by_order(lines), ORDER_KEY, date_check),
+        }
+        _check_unique("dim_date", new_dates, ["date_id"])
+        _check_unique("dim_sku", new_skus, ["sku_id"])
+        replace = {
+            "staging_rejects": conform.quarantine(order_rows),
+            "dim_sku_rejects": dimensions.overlong_products(product_sheet),
+        }
+        before = {name: count_rows(mart.read(name)) if mart.exists(name) else 0 for name in MART_TABLES}
+        counts = {
+            "dim_date": (before["dim_date"] + count_rows(days), 0),
+            "dim_sku": (before["dim_sku"] + count_rows(skus), 0),
+        }
+        for name, (fact, key, checks) in built.items():
+            flagged = staging.hold(integrity.with_orphan_flags(fact, checks))
+            orphan = integrity.any_of(list(checks))
+            kept = flagged.where(~orphan).drop(*checks)
+            _check_unique(name, kept, key)
+            replace |= {name: kept, f"{name}_rejects": flagged.where(orphan), f"{name}_overflows": facts.overflows(kept)}
+            counts[name] = tuple(flagged.agg(F.count_if(~orphan), F.count_if(orphan)).first())
+        rows = [(run_quarter, name, before[name], *counts[name]) for name in MART_TABLES]
+        summary = spark.createDataFrame(rows, RUN_COLUMNS).coalesce(1)
+        mart.commit(
+            replace=replace,
+            append={"dim_date": days, "dim_sku": skus, SKU_LOG: pending.select("file_name").distinct(), RUN_LOG: summary},
+        )
+    return summary.select("table_name", F.col("rows_after").alias("rows_written"), "rows_rejected")
+
+
+def backfill(spark: SparkSession, mart: Mart, order_rows: DataFrame, product_sheet: DataFrame,
+             sku_existing: DataFrame, date_existing: DataFrame) -> DataFrame:
+    """Build the mart's history: one refresh for every UTC quarter with exports, in order, on one mart.
+
+    Each run sees what had been exported by its quarter's end and starts from the tables
+    the last one left.  Finished runs are logged with the tables that they changed, so
+    after a stop the backfill goes on where it was, and repeating it changes nothing.
+    """
+    quarter = F.trunc(utc_date(spark, "exported_at"), "quarter").alias("quarter")
+    exported = order_rows.select(quarter).union(product_sheet.select(quarter)).distinct()
+    done = set()
+    if mart.exists(RUN_LOG):
+        done = {r.run_quarter for r in mart.read(RUN_LOG).select("run_quarter").distinct().collect()}
+    for start in sorted(r.quarter for r in exported.collect()):  # calendar quarters
+        if start not in done:
+            following = dt.date(start.year + start.month // 10, (start.month + 2) % 12 + 1, 1)
+            known = F.col("exported_at") < utc_instant(following)
+            refresh(spark, mart, order_rows.where(known), product_sheet.where(known), sku_existing, date_existing,
+                    start.year, start)
+    if not mart.exists(RUN_LOG):
+        return spark.createDataFrame([], RUN_COLUMNS)
+    return mart.read(RUN_LOG)
+
+
+# --------------------------------------------------------------------------- posts
+
+def archive_posts(mart: Mart, pages: DataFrame) -> DataFrame:
+    """Add captured pages to the lasting archive of posts; pages archived before are skipped."""
+    log = "post_archive_pages"
+    new = pages.join(mart.read(log), "page_id", "left_anti") if mart.exists(log) else pages
+    with mart.staging() as staging:
+        found = staging.hold(posts.sightings(new))
+        archive = posts.merged_sightings(mart.read("post_archive"), found) if mart.exists("post_archive") else found
+        mart.commit(replace={"post_archive": archive}, append={log: new.select("page_id").distinct()})
+    return posts.archived_posts(mart.read("post_archive"))

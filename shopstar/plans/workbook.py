@@ -29,6 +29,10 @@ TRANSACTION_COLUMNS = {
     "total": ("total", "number"),
 }
 
+PRODUCT_SHEET = "product"
+PRODUCT_COLUMNS = {c: (c, "text") for c in ("sku_id", "sku_name", "brand", "item_id")}
+
+
 def whole_number_checks() -> dict:
     """Extra validation for spreadsheet quantities: they must be whole numbers."""
     return {
@@ -41,6 +45,12 @@ def transaction_rows(workbooks: DataFrame) -> DataFrame:
     return sheet_rows(workbooks, TRANSACTION_SHEET, TRANSACTION_COLUMNS)
 
 
+def as_product_rows(workbooks: DataFrame) -> DataFrame:
+    """Rows of the ``product`` sheets without a blank cell, with the workbook's file time as export time."""
+    times = workbooks.select("file_name", F.col("modified_at").alias("exported_at"))
+    return sheet_rows(workbooks, PRODUCT_SHEET, PRODUCT_COLUMNS, complete=True).join(times, "file_name")
+
+
 def as_export_rows(workbooks: DataFrame) -> DataFrame:
     """Transaction rows with ``exported_at`` taken from the workbook's file time."""
     times = workbooks.select("file_name", F.col("modified_at").alias("exported_at"))

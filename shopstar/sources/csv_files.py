@@ -51,13 +51,15 @@ def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     writer.option("quoteAll", "true").csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Read a CSV folder with a header, binding fields by position to string ``columns``.
+def read_csv(spark: SparkSession, path: str, columns: list[str] | StructType) -> DataFrame:
+    """Read a CSV folder with a header, binding fields by position.
 
-    Empty fields come back as null.
+    ``columns`` are names of string columns, or a schema whose types the fields must
+    fit.  Empty fields come back as null.
     """
+    schema = columns if isinstance(columns, StructType) else string_schema(columns)
     df = (
-        spark.read.schema(string_schema(columns))
+        spark.read.schema(schema)
         .option("header", "true")
         .option("multiLine", "true")
         .option("quote", '"')
@@ -67,7 +69,8 @@ def read_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
         .option("mode", "FAILFAST")
         .csv(path)
     )
-    return df.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in columns])
+    texts = {f.name: F.nullif(F.col(f.name), F.lit("")) for f in schema if isinstance(f.dataType, StringType)}
+    return df.withColumns(texts)
 
 
 # --------------------------------------------------------------------------- CSV text in a column

@@ -22,6 +22,7 @@ import io
 import posixpath
 import zipfile
 from collections.abc import Iterator
+from decimal import Decimal
 from xml.etree import ElementTree as ET
 
 import pandas as pd
@@ -76,7 +77,7 @@ def _sheet_part(zf: zipfile.ZipFile, sheet_name: str) -> str | None:
 
 
 def read_sheet_cells(content: bytes, sheet_name: str) -> list[tuple[int, dict[int, object]]]:
-    """``[(row_no, {column_index: value})]`` of one sheet; text as str, numbers as float."""
+    """``[(row_no, {column_index: value})]`` of one sheet; text as str, numbers as Decimal."""
     with zipfile.ZipFile(io.BytesIO(content)) as zf:
         part = _sheet_part(zf, sheet_name)
         if part is None:
@@ -106,9 +107,9 @@ def read_sheet_cells(content: bytes, sheet_name: str) -> list[tuple[int, dict[in
             elif kind in ("str", "e") and v is not None:
                 cells[idx] = v.text or ""
             elif kind == "b" and v is not None:
-                cells[idx] = float(v.text)
+                cells[idx] = Decimal(v.text)
             elif v is not None and v.text is not None:
-                cells[idx] = float(v.text)
+                cells[idx] = Decimal(v.text)
         out.append((r, cells))
     return out
 
@@ -120,9 +121,10 @@ def serial_to_timestamp(x: float | None) -> dt.datetime | None:
 
 
 def _as_text(v):
+    """A cell as text; numbers in plain decimal digits, whole ones without a point."""
     if v is None or isinstance(v, str):
         return v
-    return str(int(v)) if float(v).is_integer() else repr(float(v))
+    return f"{v:.0f}" if v == v.to_integral_value() else f"{Decimal(repr(float(v))):f}"
 
 
 def _as_number(v):
@@ -137,12 +139,14 @@ def _as_number(v):
 
 
 def sheet_rows(workbooks: DataFrame, sheet_name: str, columns: dict[str, tuple[str, str]],
-               name_col: str = "file_name", content_col: str = "content") -> DataFrame:
+               name_col: str = "file_name", content_col: str = "content", complete: bool = False) -> DataFrame:
     """Typed rows of sheet ``sheet_name`` of every workbook.
 
     ``columns`` maps an output column to ``(header text, kind)`` with kind
     ``"text"``, ``"number"`` or ``"serial_date"``.  Output: ``file_name``,
-    ``row_no`` and the output columns.
+    ``row_no`` and the output columns.  With ``complete``, rows with an absent or
+    empty cell under any of the sheet's headers are left out, whether or not
+    ``columns`` names it.
     """
     kinds = {"text": "string", "number": "double", "serial_date": "timestamp_ntz"}
     schema = ", ".join([f"{name_col} string", "row_no int"] + [f"`{c}` {kinds[k]}" for c, (_, k) in columns.items()])
@@ -161,6 +165,8 @@ def sheet_rows(workbooks: DataFrame, sheet_name: str, columns: dict[str, tuple[s
                 for row_no, values in cells:
                     if row_no <= 1:
                         continue
+                    if complete and any(values.get(i) in (None, "") for i in header.values()):
+                        continue
                     rec = {name_col: name, "row_no": row_no}
                     for col, (head, kind) in columns.items():
                         v = values.get(header[head]) if head in header else None

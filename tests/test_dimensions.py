@@ -94,9 +94,8 @@ def test_dim_sku_stop_before_log_is_redone(spark):
     first, _ = pipelines.load_dim_sku(mart, sheet, existing)
     want = sorted(tuple(r) for r in first.collect())
     assert [r[0] for r in want] == ["S1", "S2"]
-    # A stray append from a stopped load, never logged, stays invisible.
-    stray = spark.createDataFrame([("S9", "Nine", "B", "9", "stopped-load")],
-                                  "sku_id string, sku_name string, sku_brand string, item_id string, load_id string")
-    mart.append(stray, "dim_sku")
+    # Rows that a stopped load wrote without finishing are not part of the table.
+    stray = spark.createDataFrame([("S9", "Nine", "B", "9")], "sku_id string, sku_name string, sku_brand string, item_id string")
+    stray.write.parquet(mart.path("dim_sku/stopped"))
     again, _ = pipelines.load_dim_sku(mart, sheet, existing)
     assert sorted(tuple(r) for r in again.collect()) == want

@@ -90,7 +90,5 @@ def test_refresh_after_a_stop_midway(spark, data_root):
     facts.sales_by_sku(lines).write.parquet(stopped.path("sales_by_sku/version=stopped"))
     got = {tuple(r) for r in pipelines.refresh(spark, stopped, *inputs, 2025).collect()}
     assert got == want
-    for name in ("dim_date", "sales_by_sku", "total_by_order"):
+    for name in pipelines.MART_TABLES:
         assert sorted(map(tuple, stopped.read(name).collect())) == sorted(map(tuple, clean.read(name).collect()))
-    assert sorted(map(tuple, pipelines.visible_dim_sku(stopped).collect())) == \
-        sorted(map(tuple, pipelines.visible_dim_sku(clean).collect()))

@@ -84,8 +84,9 @@ def test_latest_copy_and_quarantine(spark):
 def test_smallint_overflow_is_reported(spark):
     data = [("Q1", "c", dt.datetime(2024, 1, 1), f"S{i}", 1.0, 20000, 0, 1.0, 0.0, 1.0) for i in range(2)]
     l = conform.conformed_lines(rows(spark, data))
-    assert facts.smallint_overflows(l).count() == 1
-    assert facts.total_by_order(l).first().quantity is None
+    orders = facts.total_by_order(l)
+    assert facts.overflows(orders).count() == 1
+    assert orders.first().quantity is None
     assert F is not None
 
 
@@ -99,8 +100,8 @@ def test_overflowing_order_is_not_published(spark):
     dates = spark.createDataFrame([(dt.date(2024, 1, 1),)], "date_id date")
     mart = Mart(spark, new_run_dir(spark, "overflow-test"))
     result = pipelines.load_total_by_order(mart, l, dates)
-    assert not result.published and set(result.violations) == {"smallint_overflow"}
-    assert not mart.exists("_published")
+    assert not result.published and set(result.violations) == {"overflow"}
+    assert not mart.exists("total_by_order")
 
 
 def test_case_insensitive_keys_on_request(spark):
