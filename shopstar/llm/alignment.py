@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from shopstar.functions.shipping import ship_with_udfs
 from shopstar.llm.frames import documents, staged
-from shopstar.llm.tokens import tokenizer_file
+from shopstar.llm.tokens import SPACED_WORDS, byte_ranks, tokenizer_file, tokenizer_kind
 
 ship_with_udfs(__name__)
 
@@ -44,24 +44,6 @@ MANY = 4096
 #: Spaces beside which a token may cover more than one word and the space before it.
 _UNEVEN = re.compile(r"\A | (?:\s|\Z)")
 SPACE = "▁"
-#: How byte-level tokenizers cut a text before they merge bytes.
-WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-
-
-def byte_level_ranks(content: str) -> dict[bytes, int]:
-    """Every token's bytes and id, from a byte-level tokenizer's file; ids are in order of merging."""
-    described = json.loads(content)
-    kind = (described["pre_tokenizer"] or {}).get("type"), described["normalizer"]
-    vocabulary, merges = described["model"]["vocab"], described["model"]["merges"]
-    merged = [vocabulary["".join(m.split(" ") if isinstance(m, str) else m)] for m in merges]
-    if kind != ("ByteLevel", None) or merged != sorted(merged):
-        raise ValueError("not a byte-level tokenizer whose ids are in order of merging")
-    # Bytes that print stand for themselves in tokens, the others for the characters from 256 on.
-    shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    hidden = [b for b in range(256) if b not in shown]
-    value = {chr(b): b for b in shown} | {chr(256 + k): b for k, b in enumerate(hidden)}
-    special = {t["content"] for t in described["added_tokens"]}
-    return {bytes(value[c] for c in token): i for token, i in vocabulary.items() if token not in special}
 
 
 class TokenizerPair:
@@ -75,8 +57,11 @@ class TokenizerPair:
         import sentencepiece
         import tiktoken
 
-        ranks = byte_level_ranks(byte_level)
-        self.first = tiktoken.Encoding("byte-level", pat_str=WORDS, mergeable_ranks=ranks, special_tokens={})
+        described = json.loads(byte_level)
+        if tokenizer_kind(described) != "spaced":
+            raise ValueError("not a byte-level tokenizer whose ids are in order of merging")
+        ranks = byte_ranks(described)
+        self.first = tiktoken.Encoding("byte-level", pat_str=SPACED_WORDS, mergeable_ranks=ranks, special_tokens={})
         self.second = sentencepiece.SentencePieceProcessor(model_proto=pieces)
         names = [self.second.id_to_piece(i) for i in range(len(self.second))]
         #: The bytes of every piece.

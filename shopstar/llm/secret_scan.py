@@ -166,6 +166,7 @@ def document_secrets(spark: SparkSession, base_dir: str) -> DataFrame:
 
     known = F.filter("spans", lambda s: s["kind"] != "random")
     return found_secrets(documents(spark, base_dir)).select(
-        "doc_id", number("assign"), number("access"), number("hex"), number("random"),
+        "doc_id", number("assign"), number("access"), number("hex"),
         F.sha2(places(known).cast("binary"), 256).alias("base_sha256"), places(F.col("spans")).alias("spans"),
+        number("random"),
     )

@@ -56,11 +56,21 @@ def unpack_ids(data: bytes, bits: int, count: int) -> np.ndarray:
     return out.reshape(-1).view("<u4")
 
 
+def storage(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system that holds ``path`` and the path within it."""
+    for name in ("s3a://", "s3n://"):  # what Hadoop calls this kind of storage
+        path = path.replace(name, "s3://", 1) if path.startswith(name) else path
+    try:
+        return fs.FileSystem.from_uri(path)
+    except pa.ArrowInvalid as unknown:
+        raise ValueError(f"token files cannot be kept at {path}") from unknown
+
+
 class TokenFile:
     """Random access to one file: ``ids(start, stop)`` reads only the blocks it needs."""
 
     def __init__(self, path: str):
-        store, inner = fs.FileSystem.from_uri(path)
+        store, inner = storage(path)
         self.file = store.open_input_file(inner)
         size = self.file.size()
         magic, self.bits, self.n_ids, n_blocks, n_docs = np.frombuffer(self.file.read_at(40, size - 40), "<i8").tolist()
@@ -100,7 +110,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder(tokenizer)
         bits = (encode.vocabulary - 1).bit_length()
-        store, inner = fs.FileSystem.from_uri(folder)
+        store, inner = storage(folder)
         name = f"{uuid.uuid4().hex}.tokens"
         blocks, doc_ids, starts, done, written = [], [], [], 0, 0
         waiting = b""
@@ -135,7 +145,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int)
                 {"path": [f"{folder}/{name}"], "part": pa.array([part], pa.int32()), "n_ids": [done]}
             )
 
-    store, inner = fs.FileSystem.from_uri(folder)
+    store, inner = storage(folder)
     store.create_dir(inner, recursive=True)
     ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id")
     ordered = ordered.sortWithinPartitions("doc_id").withColumn("part", F.spark_partition_id())

@@ -213,7 +213,7 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     Scores lie between 0 and 1 and rise with toxicity; null and empty texts are
     scored like texts without a term.  Without labels of both kinds every score is
-    the share of toxic labels.  Of more than ``LEXICON_TEXTS`` labelled documents about
+    the share of toxic labels, 0 if there are none.  Of more than ``LEXICON_TEXTS`` labelled documents about
     that many are used, chosen by a hash of the id.  Other columns are ignored.
     """
     docs = docs.select("doc_id", "text")
@@ -223,6 +223,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     terms = learned_lexicon(docs, marked)
     chosen = marked.where(F.col("order") < TRAINING_TEXTS).select("doc_id", "toxic")
     sample = _with_features(docs.join(F.broadcast(chosen), "doc_id", "left_semi"), terms).join(chosen, "doc_id").toPandas()
+    if sample["toxic"].nunique() < 2:
+        return docs.select("doc_id", F.lit(float(sample["toxic"].mean()) if len(sample) else 0.0).alias("score"))
     x = np.array(sample["features"].tolist(), float).reshape(-1, 4)
     weights = fitted_weights(x, sample["toxic"].to_numpy(float)).tolist()
     total = sum((F.col("features")[i] * w for i, w in enumerate(weights[:-1])), F.lit(weights[-1]))

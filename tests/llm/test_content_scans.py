@@ -10,7 +10,7 @@ import corpus_pipeline
 from shopstar.llm.decontamination import contaminated_documents
 from shopstar.llm.language_id import fit_languages, identified_languages
 from shopstar.llm.licenses import TEXTS, Matcher, file_licenses, known_templates
-from shopstar.llm.secret_scan import found_secrets
+from shopstar.llm.secret_scan import document_secrets, found_secrets
 from shopstar.llm.toxicity import Lexicon, features, toxicity_scores
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -202,3 +202,15 @@ def test_toxic_documents_score_higher(spark):
     assert len(got) == 303
     untaught = toxicity_scores(docs, labels.limit(0))
     assert untaught.count() == 303
+
+
+@pytest.mark.parametrize("toxic, score", [([], 0.0), ([0, 0], 0.0), ([1, 1], 1.0)])
+def test_toxicity_without_labels_of_both_kinds(spark, toxic, score):
+    docs = spark.createDataFrame([(0, "Good day."), (1, "Well then."), (2, None)], "doc_id long, text string")
+    labels = spark.createDataFrame(list(enumerate(toxic)), "doc_id long, toxic int")
+    assert [r.score for r in toxicity_scores(docs, labels).collect()] == [score] * 3
+
+
+def test_columns_of_the_secrets_report(spark, sf001):
+    assert document_secrets(spark, sf001).columns[:7] == [
+        "doc_id", "n_assign", "n_access", "n_hex", "base_sha256", "spans", "n_random"]
