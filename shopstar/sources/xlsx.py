@@ -120,7 +120,7 @@ def serial_to_timestamp(x: float | None) -> dt.datetime | None:
     return SERIAL_EPOCH + dt.timedelta(seconds=round(float(x) * 86400))
 
 
-def _as_text(v):
+def cell_text(v):
     """A cell as text; numbers in plain decimal digits, whole ones without a point."""
     if v is None or isinstance(v, str):
         return v
@@ -171,7 +171,7 @@ def sheet_rows(workbooks: DataFrame, sheet_name: str, columns: dict[str, tuple[s
                     for col, (head, kind) in columns.items():
                         v = values.get(header[head]) if head in header else None
                         if kind == "text":
-                            rec[col] = _as_text(v)
+                            rec[col] = cell_text(v)
                         elif kind == "number":
                             rec[col] = _as_number(v)
                         else:

@@ -3,10 +3,12 @@
 import datetime as dt
 import io
 import zipfile
+from decimal import Decimal
 
 from shopstar.plans import exports, jobs, workbook
 from shopstar.session import new_run_dir
 from shopstar.sources.csv_files import parse_csv_text
+from shopstar.sources.xlsx import cell_text, read_sheet_cells, sheet_rows
 
 COLS = "sku_id string, sku_name string, sku_brand string, item_id string"
 
@@ -90,6 +92,41 @@ def test_workbook_round_trip(spark):
     ]
 
 
+def test_products_of_a_workbook_need_every_cell(spark):
+    # Made-up product rows; the sheet is read under the name that holds the cells.
+    content = _xlsx([["category", "item_id", "brand", "sku_id", "sku_name"],
+                     ["c", "1.00000012e+10", "B", "S1", "inline: One "], ["c", 0.5, "NA", 7, "Two"],
+                     [None, 3, "B", "S3", "Three"], ["c", 4, "B", "S4", "inline:"], ["c", "text", "B", "S5", "Five"]])
+    wb = spark.createDataFrame([("w.xlsx", bytearray(content))], "file_name string, content binary")
+    got = [tuple(r) for r in sheet_rows(wb, "transaction", workbook.PRODUCT_COLUMNS, complete=True).orderBy("row_no").collect()]
+    assert got == [("w.xlsx", 2, "S1", " One ", "B", "1.00000012e+10"), ("w.xlsx", 3, "7", "Two", "NA", "0.5"),
+                   ("w.xlsx", 6, "S5", "Five", "B", "text")]
+
+
+def test_numbers_become_plain_digits():
+    assert [cell_text(Decimal(x)) for x in ("1.00000012e+10", "3.0", "1e-7", "12.50", "-0.5")] == [
+        "10000001200", "3", "0.0000001", "12.5", "-0.5"]
+
+
+def test_workbook_dimension_by_hand(spark, data_root):
+    for scale in ("sf0.1", "odd"):
+        base = f"{data_root}/{scale}"
+        books = sorted(spark.read.parquet(f"{base}/workbooks.parquet").collect(), key=lambda r: (r.modified_at, r.file_name))
+        dim = {r.sku_id: tuple(r) for r in spark.read.parquet(f"{base}/sku_dimension.parquet").collect()}
+        for book in books:
+            cells = dict(read_sheet_cells(bytes(book.content), "product"))
+            header = cells.pop(1, {})
+            new = []
+            for values in cells.values():
+                row = {name: cell_text(values.get(i)) for i, name in header.items()}
+                texts = [row.get(c) for c in ("sku_id", "sku_name", "brand", "item_id")]
+                if all(row.values()) and all(len(t) <= n for t, n in zip(texts, (20, 255, 10, 20))) and texts[0] not in dim:
+                    new.append(tuple(texts))
+            if len({r[0] for r in new}) == len(new):
+                dim |= {r[0]: r for r in new}
+        assert sorted(map(tuple, jobs.workbook_dim_sku(spark, base).collect())) == sorted(dim.values())
+
+
 def test_workbook_jobs_run(spark, sf0001):
     assert jobs.xlsx_sheet_scan(spark, sf0001).count() > 0
     assert jobs.workbook_total_by_order(spark, sf0001).count() > 0
