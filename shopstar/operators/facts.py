@@ -100,6 +100,30 @@ def total_by_order(lines: DataFrame) -> DataFrame:
     )
 
 
+def restated_orders(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Orders whose lines, sales, returns or promotion differ between two states of the conformed lines.
+
+    Each of the four appears as ``<name>_before`` and ``<name>_after``.  On the side where an
+    order has no lines, ``lines`` is 0 and the others are null.
+    """
+    values = ["lines", "sales", "returned", "promotion"]
+
+    def state(lines: DataFrame, side: str) -> DataFrame:
+        a = order_amounts(lines)
+        columns = [F.col("n_lines"), F.col("sales"), F.col("return_q"), _int(F.col("promotion")).cast("long")]
+        return a.select(*ORDER_KEY, F.struct(*[c.alias(v) for v, c in zip(values, columns)]).alias(side))
+
+    both = state(before, "before").join(state(after, "after"), ORDER_KEY, "full")
+
+    def value(name: str, side: str) -> Column:
+        found = F.col(f"{side}.{name}")
+        return (F.coalesce(found, F.lit(0)) if name == "lines" else found).cast("long").alias(f"{name}_{side}")
+
+    return both.where(~F.col("before").eqNullSafe(F.col("after"))).select(
+        *ORDER_KEY, *[value(name, side) for name in values for side in ("before", "after")]
+    )
+
+
 def overflows(fact: DataFrame) -> DataFrame:
     """Rows of either fact with an amount that its column cannot hold, and which is therefore null."""
     return fact.where(F.col("sales").isNull() | F.col("quantity").isNull() | F.col("return_q").isNull())

@@ -4,29 +4,23 @@
   with 1% relative standard error;
 * order-total quantiles: Greenwald-Khanna (``percentile_approx``) with rank
   error at most 1/``QUANTILE_ACCURACY`` of the rows;
-* heavy-hitter SKUs: a Misra-Gries summary of ``HEAVY_HITTER_COUNTERS``
-  counters per partition.  Summaries merge by adding counters; each count
-  then undercounts by at most N / (counters + 1), so SKUs are reported when
-  their estimate reaches the midpoint between the report and the exclusion
-  share.  Memory per task is bounded by the counter budget, not by the
-  number of distinct SKUs.
+* heavy-hitter SKUs: a frequent-items sketch (``approx_top_k``) that tracks
+  ``HEAVY_HITTERS_TRACKED`` values.  Counts err by at most about 3.5 / that
+  number of the rows, so SKUs are reported when their estimate reaches the
+  midpoint between the report and the exclusion share.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopstar.functions.dates import month_start
-from shopstar.functions.shipping import ship_with_udfs
 
 DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 QUANTILES = (0.5, 0.9, 0.99)
-HEAVY_HITTER_COUNTERS = 4_000
+HEAVY_HITTERS_TRACKED = 10_000
 
 
 def approx_distinct_customers_monthly(lines: DataFrame) -> DataFrame:
@@ -46,40 +40,18 @@ def approx_order_total_quantiles(orders: DataFrame, quantiles=QUANTILES) -> Data
     )
 
 
-def _misra_gries(batches: Iterator[pd.DataFrame], counters: int) -> Iterator[pd.DataFrame]:
-    state = pd.Series(dtype="int64")
-    rows = 0
-    for batch in batches:
-        rows += len(batch)
-        counts = batch["item"].value_counts(dropna=False)
-        state = state.add(counts, fill_value=0).astype("int64")
-        if len(state) > counters:
-            cut = state.nlargest(counters + 1).iloc[-1]
-            state = state - cut
-            state = state[state > 0]
-    out = pd.DataFrame({"item": state.index.astype(object), "count": state.values.astype("int64")})
-    out["rows"] = 0
-    yield pd.concat([out, pd.DataFrame({"item": [None], "count": [0], "rows": [rows]})], ignore_index=True)
-
-
 def heavy_hitters(items: DataFrame, column: str, report_share: float = 0.01,
-                  exclude_share: float = 0.005, counters: int = HEAVY_HITTER_COUNTERS) -> DataFrame:
+                  exclude_share: float = 0.005, tracked: int = HEAVY_HITTERS_TRACKED) -> DataFrame:
     """Values of ``column`` holding at least ``report_share`` of rows, with estimated counts.
 
-    Values under ``exclude_share`` are never reported, provided
-    ``counters`` exceeds ``2 / (report_share - exclude_share)``.
+    Values under ``exclude_share`` are not reported, as long as the counts' error stays
+    below half the distance between the two shares.  Nulls are not counted as a value.
     """
-    summaries = items.select(F.col(column).alias("item")).mapInPandas(
-        lambda it: _misra_gries(it, counters), "item string, count long, rows long"
+    most = min(tracked, int(2 / exclude_share))
+    found = items.agg(
+        F.count(F.lit(1)).alias("rows"), F.expr(f"approx_top_k(`{column}`, {most}, {tracked})").alias("top")
     )
-    merged = summaries.groupBy("item").agg(F.sum("count").alias("count"), F.sum("rows").alias("rows"))
-    merged = merged.checkpoint()
-    n = merged.agg(F.sum("rows")).first()[0] or 0  # one number: the row count N
-    cut = (report_share + exclude_share) / 2
-    return (
-        merged.where((F.col("count") > 0) & (F.col("count") >= F.lit(n * cut)))
-        .select(F.col("item").alias(column), F.col("count").alias("lines_estimate"))
+    cut = F.col("rows") * ((report_share + exclude_share) / 2)
+    return found.select("rows", F.explode("top").alias("t")).where(F.col("t.count") >= cut).select(
+        F.col("t.item").alias(column), F.col("t.count").alias("lines_estimate")
     )
-
-
-ship_with_udfs(__name__)

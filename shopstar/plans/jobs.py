@@ -19,7 +19,7 @@ from shopstar.functions.dates import utc_date, utc_instant, utc_wall_clock
 from shopstar.operators import (baskets, changes, conform, dimensions, facts, integrity, mentions, models, posts, reports,
                                 similarity, sketches, versions)
 from shopstar.operators.conform import LINE_KEY, ORDER_KEY
-from shopstar.plans import exports, pipelines, workbook
+from shopstar.plans import exports, pipelines, withdrawals, workbook
 from shopstar.plans.mart import Mart
 from shopstar.session import checkpoint_root, new_run_dir
 from shopstar.sources.tables import read_table
@@ -29,6 +29,9 @@ CALENDAR_YEAR = 2025
 # Exports before this UTC instant form the existing facts; later ones the incremental batch.
 INCREMENTAL_SPLIT = dt.datetime(2025, 1, 1, tzinfo=dt.timezone.utc)
 
+# UTC day whose order exports are taken back by default.
+FAULTY_EXPORTS = dt.date(2024, 12, 14)
+
 
 def _mart(spark: SparkSession, label: str) -> Mart:
     return Mart(spark, new_run_dir(spark, label))
@@ -189,6 +192,14 @@ def sales_by_sku_change_feed(spark: SparkSession, base_dir: str, since: dt.datet
     return feed
 
 
+def withdraw_order_exports(spark: SparkSession, base_dir: str, exported_on: dt.date = FAULTY_EXPORTS) -> DataFrame:
+    """Orders that change when one day's exports are taken back out of the stored lines and facts."""
+    rows = read_table(spark, base_dir, "order_lines")
+    mart = _mart(spark, "withdrawal")
+    withdrawals.load_orders(mart, rows)
+    return withdrawals.withdraw_exports(spark, mart, rows, exported_on)
+
+
 def net_sales_by_line(spark: SparkSession, base_dir: str) -> DataFrame:
     """What each paid line earned, its order's promotion shared out in whole units."""
     return facts.net_sales_by_line(reused_lines(spark, base_dir))
@@ -361,6 +372,17 @@ def brand_mentions_in_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     return mentions.brand_mentions(latest_capture_posts(spark, base_dir), brands)
 
 
+def brand_posts_vs_later_sales(spark: SparkSession, base_dir: str, first_week: dt.date = SEARCH_FROM) -> DataFrame:
+    """A year of weekly new posts about each brand against its units sold up to four weeks later."""
+    products = load_dim_sku(spark, base_dir).select("sku_id", F.col("sku_brand").alias("brand")).where("brand <> ''")
+    brands = products.select("brand").distinct()
+    seen = post_archive(spark, base_dir).withColumn("week", F.trunc(utc_date(spark, "first_captured_at"), "week"))
+    posts_by_week = mentions.brand_mentions(seen, brands, ("week",))
+    units = _line_facts(spark, base_dir).join(products, "sku_id").groupBy(
+        "brand", F.trunc("order_date", "week").alias("week")).agg(F.sum("quantity").alias("units"))
+    return mentions.posts_before_sales(posts_by_week, units, brands, first_week)
+
+
 def near_duplicate_captions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Pairs of lightly edited or reposted captions across search pages."""
     return similarity.near_duplicate_captions(latest_capture_posts(spark, base_dir))

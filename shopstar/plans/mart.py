@@ -76,12 +76,13 @@ class Mart:
     # ------------------------------------------------------------ changing
 
     def commit(self, replace: dict[str, DataFrame] | None = None, append: dict[str, DataFrame] | None = None,
-               replace_parts: dict[str, DataFrame] | None = None) -> None:
+               replace_parts: dict[str, DataFrame] | None = None, drop_parts: dict[str, list[str]] | None = None) -> None:
         """Change several tables at once.
 
         ``replace`` gives tables all their rows, ``append`` adds rows, and ``replace_parts``
         replaces the parts named in the rows' column ``PART``, leaving the other parts as
-        they are.  Tables that do not exist yet are created.
+        they are; ``drop_parts`` names parts that go unless such rows bring them back.
+        Tables that do not exist yet are created.
         """
         tables = self.tables()
         version = uuid.uuid4().hex[:12]
@@ -99,6 +100,9 @@ class Mart:
         for name, df in (append or {}).items():
             table = tables.setdefault(name, {"columns": columns(df), "folders": {}})
             table["folders"][version] = written(name, df)
+        for name, parts in (drop_parts or {}).items():
+            for part in parts:
+                tables[name]["folders"].pop(part, None)
         for name, df in (replace_parts or {}).items():
             table = tables.setdefault(name, {"columns": columns(df.drop(PART)), "folders": {}})
             folder = written(name, df.repartition(PART), PART)
