@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopstar.functions.shipping import ship_with_udfs
-from shopstar.llm.frames import documents
+from shopstar.llm.frames import documents, staged
 
 ship_with_udfs(__name__)
 
@@ -65,6 +65,18 @@ def _kernel(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return (left @ right.T) / norms
 
 
+def _mean_kernel(text: str, landmarks: np.ndarray) -> np.ndarray:
+    """Likeness of the whole text to each landmark, as a mean over its pieces.
+
+    Outputs are linear in it, so a text is learned as it is scored.
+    """
+    total = np.zeros(len(landmarks))
+    parts = pieces(text)
+    for some in batched(parts, STEP):
+        total += _kernel(np.array([spectrum(p) for p in some], np.float32), landmarks).sum(axis=0)
+    return total / len(parts)
+
+
 @dataclass
 class LanguageModel:
     languages: list[str]
@@ -92,51 +104,63 @@ class LanguageModel:
 
 
 def fit_languages(texts: DataFrame) -> LanguageModel:
-    """Learn from ``text, lang`` rows, of which ``TRAINING_TEXTS`` per language are used.
+    """Learn from ``text, lang`` rows, of which ``TRAINING_TEXTS`` per language are used, each as a whole.
 
-    Rows without a language or a letter teach nothing.  The choice follows a hash of the
-    text, so it does not depend on the order or the partitions of the rows.
+    Rows without a language or a letter teach nothing, and repeated rows count once.  The
+    choice follows a hash of the text, so it does not depend on the order or the partitions
+    of the rows.  A landmark is one piece with letters of its text, the first for one text,
+    the second for the next and so on.
     """
     usable = texts.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     order = Window.partitionBy("lang").orderBy("pick")
     chosen = (
         usable.select("lang", F.xxhash64("text").alias("pick"))
         .distinct()
-        .withColumn("n", F.row_number().over(order))
-        .where(F.col("n") <= TRAINING_TEXTS)
-        .select("lang", "pick")
+        .withColumn("nth", F.row_number().over(order))
+        .where(F.col("nth") <= TRAINING_TEXTS)
     )
-
-    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = [next(filter(_lettered, pieces(t)), t) for t in batch["text"].to_pylist()]
-            rows = [np.packbits(spectrum(t)).tobytes() for t in texts]
-            yield pa.RecordBatch.from_pydict({"lang": batch["lang"], "pick": batch["pick"], "bits": rows})
-
-    sample = (
+    sample = staged(
         usable.select("lang", "text", F.xxhash64("text").alias("pick"))
-        .join(chosen, ["lang", "pick"], "left_semi")
-        .select("lang", "pick", "text")
-        .mapInArrow(bits, "lang string, pick long, bits binary")
+        .join(F.broadcast(chosen), ["lang", "pick"])  # TRAINING_TEXTS hashes per language
         .dropDuplicates(["lang", "pick"])
-        .toPandas()  # TRAINING_TEXTS rows of one kilobyte per language
-        .sort_values(["lang", "pick"], ignore_index=True)
+        .select("lang", "nth", "text"),
+        "language-sample",
     )
-    languages = sorted(sample["lang"].unique())
+
+    def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lettered = [list(filter(_lettered, pieces(t))) or [t] for t in batch["text"].to_pylist()]
+            chosen = [parts[n % len(parts)] for n, parts in zip(batch["nth"].to_pylist(), lettered)]
+            rows = [np.packbits(spectrum(t)).tobytes() for t in chosen]
+            yield pa.RecordBatch.from_pydict({"lang": batch["lang"], "nth": batch["nth"], "bits": rows})
+
+    marks = sample.where(F.col("nth") <= LANDMARKS).mapInArrow(bits, "lang string, nth int, bits binary")
+    marks = marks.toPandas().sort_values(["lang", "nth"])  # LANDMARKS rows of one kilobyte per language
+    languages = sorted(marks["lang"].unique())
     if not languages:
         return LanguageModel([], np.zeros((0, BUCKETS // 8), np.uint8), np.zeros((0, 0)))
-    packed = np.frombuffer(b"".join(sample["bits"]), np.uint8).reshape(len(sample), -1)
+    packed = np.frombuffer(b"".join(marks["bits"]), np.uint8).reshape(len(marks), -1)
+
+    def likenesses(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        landmarks = np.unpackbits(packed, axis=1).astype(np.float32)
+        for batch in batches:
+            rows = [_mean_kernel(t, landmarks).tolist() for t in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_pydict({
+                "lang": batch["lang"], "nth": batch["nth"], "likeness": pa.array(rows, pa.list_(pa.float64()))
+            })
+
+    learned = sample.mapInArrow(likenesses, "lang string, nth int, likeness array<double>").toPandas()
+    learned = learned.sort_values(["lang", "nth"])  # TRAINING_TEXTS rows per language, a number for each landmark
     present = np.unpackbits(packed, axis=1).astype(np.float32)
-    marks = np.flatnonzero(sample.groupby("lang").cumcount() < LANDMARKS)
-    values, vectors = np.linalg.eigh(_kernel(present[marks], present[marks]).astype(float))
+    values, vectors = np.linalg.eigh(_kernel(present, present).astype(float))
     keep = values > 1e-6 * values.max()
     root = vectors[:, keep] / np.sqrt(values[keep])
-    mapped = _kernel(present, present[marks]) @ root
-    truth = (sample["lang"].to_numpy()[:, None] == np.array(languages)).astype(float)
+    mapped = np.array(learned["likeness"].tolist()) @ root
+    truth = (learned["lang"].to_numpy()[:, None] == np.array(languages)).astype(float)
     balance = 1 / truth.sum(axis=0)[truth.argmax(axis=1)][:, None]
     gram = mapped.T @ (mapped * balance) + RIDGE * np.eye(mapped.shape[1]) / len(languages)
     weights = root @ np.linalg.solve(gram, mapped.T @ (truth * balance))
-    return LanguageModel(languages, packed[marks], weights.astype(np.float32))
+    return LanguageModel(languages, packed, weights.astype(np.float32))
 
 
 def identified_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:

@@ -15,11 +15,11 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopstar.functions.shipping import ship_with_udfs
-from shopstar.llm.frames import staged
+from shopstar.llm.frames import documents, staged
 
 ship_with_udfs(__name__)
 
@@ -218,3 +218,15 @@ def file_licenses(files: DataFrame) -> DataFrame:
             F.when(F.col("own").isNull(), F.col("near.directory")).alias("inherited_from"),
         )
     )
+
+
+def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The licence of every document: ``doc_id, license, similarity, source``.
+
+    Each document is a file in the directory of its source.  The table has no licence
+    files of its own, so a licence here comes from the document's own text.
+    """
+    docs = documents(spark, base_dir)
+    files = docs.select(F.concat_ws("/", "source", "doc_id").alias("path"), "text")
+    doc_id = F.element_at(F.split("path", "/"), -1).cast(docs.schema["doc_id"].dataType).alias("doc_id")
+    return file_licenses(files).select(doc_id, "license", "similarity", "source")

@@ -25,8 +25,7 @@ from shopstar.sources.tables import read_table
 
 ship_with_udfs(__name__)
 
-#: Most terms the lexicon holds, strongest first, and what a term needs.
-TERMS = 2_000
+#: What a term of the lexicon needs.
 LEAST_DOCUMENTS = 3
 LEAST_LOG_ODDS = 2.0
 #: Standard errors taken off the log odds, so that rare words need clear evidence.
@@ -70,7 +69,7 @@ def learned_lexicon(docs: DataFrame, marked: DataFrame) -> dict[str, float]:
     b, r = F.col("b") + 0.5, F.col("n") - F.col("b") + 0.5
     odds = F.log(b / (bad + 1)) - F.log(r / (rest + 1)) - CAUTION * F.sqrt(1 / b + 1 / r)
     strong = counts.where(F.col("b") >= LEAST_DOCUMENTS).select("term", odds.alias("odds")).where(F.col("odds") >= LEAST_LOG_ODDS)
-    return {r["term"]: r["odds"] for r in strong.orderBy(F.desc("odds"), "term").limit(TERMS).collect()}
+    return {r["term"]: r["odds"] for r in strong.collect()}  # a small share of the labelled documents' words
 
 
 class Lexicon:

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from shopstar.llm.decontamination import contaminated_documents
 from shopstar.llm.language_id import fit_languages, identified_languages
-from shopstar.llm.licenses import TEXTS, Matcher, file_licenses, known_templates
+from shopstar.llm.licenses import TEXTS, Matcher, document_licenses, file_licenses, known_templates
 from shopstar.llm.secret_scan import document_secrets, found_secrets
 from shopstar.llm.toxicity import Lexicon, features, toxicity_scores
+from shopstar.session import new_run_dir
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
 
@@ -99,6 +100,14 @@ GPL_2 = """/*
  */"""
 
 
+def test_documents_have_only_licences_from_their_own_text(spark):
+    folder = new_run_dir(spark, "licensed-documents")
+    rows = [(3, "web", "A tale.\nReleased under the MIT License."), (4, "web", "A tale."), (5, None, None), (6, "a/b", "")]
+    spark.createDataFrame(rows, "doc_id long, source string, text string").write.parquet(f"{folder}/documents.parquet")
+    got = {r.doc_id: (r.license, r.source) for r in document_licenses(spark, folder).collect()}
+    assert got == {3: ("MIT", "notice"), 4: (None, "none"), 5: (None, "none"), 6: (None, "none")}
+
+
 @pytest.mark.parametrize("text, license", [
     ("Licensed under the BSD 3-Clause License", "BSD-3-Clause"),
     ("// Copyright (c) Example Ltd. All rights reserved.\n// Licensed under the MIT License. See LICENSE in the project root "
@@ -141,6 +150,18 @@ def test_languages_of_unseen_texts(spark):
     assert {r.lang_pred for r in identified_languages(docs, unknown).collect()} == {"und"}
 
 
+def test_every_part_of_a_labelled_text_teaches(spark):
+    rng = random.Random(29)
+    syllables = {"xx": ["ka", "to", "mi", "ru"], "yy": ["schl", "ung", "eit", "ver"], "both": ["pla", "pon", "dex"]}
+    text = lambda lang, n: " ".join("".join(rng.choices(syllables[lang], k=3)) for _ in range(n))
+    # The first 4,000 characters are alike in both languages.
+    rows = [(lang, text("both", 600) + " " + text(lang, 600)) for lang in ("xx", "yy") for _ in range(10)]
+    model = fit_languages(spark.createDataFrame(rows, "lang string, text string"))
+    tests = [(i, text(lang, 30), lang) for i, lang in enumerate(["xx", "yy"] * 10)]
+    docs = spark.createDataFrame(tests, "doc_id long, text string, lang string")
+    assert {r.doc_id: r.lang_pred for r in identified_languages(docs, model).collect()} == {i: lang for i, _, lang in tests}
+
+
 def test_long_texts_and_many_languages_are_kept(spark):
     rng = random.Random(23)
     letters = "abcdefghijklmnopqrstuvwxyz"
