@@ -45,7 +45,7 @@ def heavy_hitters(items: DataFrame, column: str, report_share: float = 0.01,
     """Values of ``column`` holding at least ``report_share`` of rows, with estimated counts.
 
     Values under ``exclude_share`` are not reported, as long as the counts' error stays
-    below half the distance between the two shares.  Nulls are not counted as a value.
+    below half the distance between the two shares.  Null counts as a value.
     """
     most = min(tracked, int(2 / exclude_share))
     found = items.agg(
