@@ -5,7 +5,9 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from shopstar.operators import models
 from shopstar.plans import jobs
 
 
@@ -115,3 +117,16 @@ def test_forecast_and_segments_shapes(spark, sf001):
     seg = jobs.customer_segments_kmeans(spark, sf001).collect()
     assert {r.customer_id for r in seg} == rfm and len(seg) == len(rfm)
     assert {r.segment for r in seg} <= {0, 1, 2, 3}
+
+
+def test_segments_work_out_the_customers_once(spark):
+    worked_out = spark.sparkContext.accumulator(0)
+
+    def spent(n):
+        worked_out.add(1)
+        return n * n
+
+    rfm = spark.range(40).select(F.col("id").cast("string").alias("customer_id"), F.col("id").cast("int").alias("recency_days"),
+                                 F.col("id").alias("frequency"), F.udf(spent, "long")("id").alias("monetary"))
+    assert len(models.customer_segments(rfm).collect()) == 40
+    assert worked_out.value == 40
