@@ -215,3 +215,18 @@ def test_warehouse_tables_equal_the_mart_after_a_second_load(spark):
         load = exports.export_mart(mart, warehouse, ["t"])["t"]
         assert rows_of(load.table) == want and load.table.dtypes == mart.read("t").dtypes
         assert tuple(load.audit.first()) == ("t", 4, 4)
+
+
+def test_parts_written_ahead_appear_with_the_commit(spark, tmp_path):
+    mart = Mart(spark, str(tmp_path / "mart"))
+
+    def rows(**values):
+        return spark.createDataFrame([(p, v) for p, v in values.items()], f"{PART} string, v int")
+
+    mart.commit(replace_parts={"t": rows(a=1, b=2)})
+    ahead = mart.write_parts("t", rows(b=3, c=4))
+    assert sorted(r.v for r in ahead.rows.collect()) == [3, 4]
+    assert sorted(r.v for r in mart.read("t").collect()) == [1, 2]
+    mart.commit(replace_parts={"t": ahead})
+    assert sorted(r.v for r in mart.read("t").collect()) == [1, 3, 4]
+    assert mart.read("t", ["b"]).columns == ["v"]
