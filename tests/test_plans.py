@@ -35,3 +35,8 @@ def test_projection_is_pruned(spark, sf0001):
 def test_pages_reach_python_a_few_at_a_time(spark, sf0001):
     plan = _plan(jobs.truncated_posts(spark, sf0001))
     assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
+
+
+def test_rows_are_dealt_out_before_the_latest_copy_is_chosen(spark, sf0001):
+    plan = _plan(conform.conformed_lines(spark.read.parquet(f"{sf0001}/order_lines.parquet")))
+    assert "Aggregate" in plan and "Aggregate" not in plan.rsplit("Exchange", 1)[-1]
