@@ -40,3 +40,10 @@ def test_pages_reach_python_a_few_at_a_time(spark, sf0001):
 def test_rows_are_dealt_out_before_the_latest_copy_is_chosen(spark, sf0001):
     plan = _plan(conform.conformed_lines(spark.read.parquet(f"{sf0001}/order_lines.parquet")))
     assert "Aggregate" in plan and "Aggregate" not in plan.rsplit("Exchange", 1)[-1]
+
+
+def test_copies_dealt_out_by_part_are_shuffled_once(spark, sf0001):
+    rows = conform.typed_lines(spark.read.parquet(f"{sf0001}/order_lines.parquet"))
+    latest = conform.latest_copy(rows, by=["order_date"])
+    assert _plan(latest).count("Exchange") == 1
+    assert sorted(map(tuple, latest.collect())) == sorted(map(tuple, conform.latest_copy(rows).collect()))
