@@ -24,8 +24,9 @@ from shopstar.functions.shipping import ship_with_udfs
 
 ship_with_udfs(__name__)
 
-#: Distinct words a worker remembers before it starts afresh (about 150 MB).
-REMEMBERED = 800_000
+#: Distinct words a worker remembers before it starts afresh (about 30 MB).  Frequent words are soon
+#: learned again; most of the others never recur, and idle workers keep their memory.
+REMEMBERED = 100_000
 #: Letters before this one (Latin, Greek, Cyrillic) are letters in every Unicode version in use.
 LATER_SCRIPTS = "\u0530"
 #: White space that a tokenizer with spaces in its tokens may read as one token across a space.

@@ -1,6 +1,7 @@
 """Ids encoded word by word equal those of the tokenizer itself."""
 
 import random
+import sys
 
 import numpy as np
 import pytest
@@ -29,6 +30,15 @@ def test_equal_to_the_tokenizer(name, monkeypatch):
     assert encoder.encode([None]) == [b""]
 
 
+def test_remembered_words_take_little_memory():
+    encoder = Encoder(tokenizer_file("byte_bpe_50k.json"))
+    most = 0
+    for start in range(0, 400_000, 20_000):
+        encoder.encode([" ".join(f"w{i}" for i in range(start, start + 20_000))])
+        most = max(most, sys.getsizeof(encoder.known) + sum(sys.getsizeof(w) + sys.getsizeof(ids) for w, ids in encoder.known.items()))
+    assert most < 30e6
+
+
 def test_other_tokenizers_encode_whole_texts():
     from tokenizers import models, pre_tokenizers
 
